@@ -169,7 +169,8 @@ def panel_join(income: DataFrame, density: DataFrame, price: DataFrame, spec: Pa
     inc = in_years(income, spec).select(CODE, NAME, "Codi_Districte", YEAR, "rfd_index")
     den = in_years(density, spec).select(CODE, YEAR, "population", "density_gross", "density_net", "surface")
     pri = resolved_price(price, income, spec).where(F.col(CODE).isNotNull()).select(CODE, YEAR, "PerMeter")
-    return inc.join(den, [CODE, YEAR]).join(pri, [CODE, YEAR])
+    joined = inc.join(den, [CODE, YEAR]).join(pri, [CODE, YEAR])
+    return joined.select(*schemas.PANEL_CONTRACT, "PerMeter")
 
 
 def materialized(df: DataFrame) -> DataFrame:
