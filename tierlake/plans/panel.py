@@ -174,16 +174,19 @@ def panel_join(income: DataFrame, density: DataFrame, price: DataFrame, spec: Pa
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder, its lineage cut.
+    """``df`` written once as a Parquet table in the session's checkpoint folder, read back.
 
     The ranking plans read the joined panel several times (keys, cut points, offsets, the rows
-    themselves); reading it back from a reliable checkpoint computes the three-way join once and
-    keeps the plan small.  Lost executors re-read the checkpoint instead of recomputing it.
+    themselves); reading it back from a written table computes the three-way join once, keeps
+    the plan small and gives the optimizer real sizes.  Lost executors re-read the table instead
+    of recomputing the joins.
     """
-    from tierlake.plans.tables import checkpoint_root
+    from tierlake.plans.tables import work_dir
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "panel")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_tiers(panel: DataFrame, spec: PanelSpec = DEFAULT, value: str = "PerMeter") -> DataFrame:
