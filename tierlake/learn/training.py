@@ -158,20 +158,24 @@ def chosen_params(spec: ModelSpec, summary_rows: Sequence) -> dict:
 
 @dataclass
 class Prepared:
-    """Usable rows split into training (with folds) and validation, plus the data version."""
+    """Usable rows split into training (with folds) and validation, and the source table."""
 
-    fingerprint: str
+    features: DataFrame
     train: DataFrame
     validation: DataFrame
 
+    @property
+    def fingerprint(self) -> str:
+        """The data version: the fingerprint of the whole feature table (one aggregate)."""
+        return profile.schema_fingerprint(self.features).first()["fingerprint"]
+
 
 def prepare(features: DataFrame, setup: TrainingSetup) -> Prepared:
-    fingerprint = profile.schema_fingerprint(features).first()["fingerprint"]
     rows = usable_rows(features, setup)
     split = feat.seeded_split(rows, setup.seed, setup.validation, keys=features.columns)
     train = feat.assign_folds(split.where(F.col("split") == "train"), setup.folds, setup.seed, keys=features.columns)
     validation = split.where(F.col("split") == "validation")
-    return Prepared(fingerprint, train.drop("split"), validation.drop("split"))
+    return Prepared(features, train.drop("split"), validation.drop("split"))
 
 
 def tune(prep: Prepared, specs: Sequence[ModelSpec], setup: TrainingSetup):

@@ -40,6 +40,20 @@ def default_ranges(df: DataFrame) -> int:
         return 200
 
 
+# Largest group one task should sort whole; bigger groups take the range-split plan.
+MAX_GROUP_ROWS = 2_000_000
+
+
+def choose_method(df: DataFrame, group: str | Sequence[str], max_group_rows: int = MAX_GROUP_ROWS) -> str:
+    """``window`` when every group fits one task comfortably, else ``ranges``.
+
+    One aggregate over the group sizes; only its single maximum reaches the driver.
+    """
+    sizes = df.groupBy(*_names(group)).agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.agg(F.max("n")).first()[0]
+    return "window" if largest is None or largest <= max_group_rows else "ranges"
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``on`` where NULL equals NULL; keeps the left copies of the key columns."""
     renamed = right.select(

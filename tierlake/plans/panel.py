@@ -31,13 +31,15 @@ class PanelSpec:
     ``years`` is the inclusive analysis range, ``sentinels`` the codes of the unknown
     neighbourhood, ``labels`` the tier names from the cheapest to the dearest third, and
     ``rank_method`` the exact ranking plan (``ranges`` spreads a year over many tasks,
-    ``window`` sorts each year in one task).
+    ``window`` sorts each year in one task, ``auto`` picks ``window`` while the largest year
+    stays under ``max_group_rows`` and ``ranges`` beyond).
     """
 
     years: tuple[int, int] = (2013, 2017)
     sentinels: tuple[int, ...] = (99,)
     labels: tuple[str, ...] = ("low", "mid", "high")
-    rank_method: str = "ranges"
+    rank_method: str = "auto"
+    max_group_rows: int = rank.MAX_GROUP_ROWS
     contract: tuple[str, ...] = field(default_factory=lambda: tuple(schemas.FEATURE_CONTRACT))
 
 
@@ -191,12 +193,18 @@ def materialized(df: DataFrame) -> DataFrame:
 
 def with_tiers(panel: DataFrame, spec: PanelSpec = DEFAULT, value: str = "PerMeter") -> DataFrame:
     """Add ``bucket`` (1..k) by price within the year, code breaking ties."""
-    return rank.group_tiers(panel, YEAR, value, CODE, len(spec.labels), "bucket", spec.rank_method)
+    method = spec.rank_method
+    if method == "auto":
+        method = rank.choose_method(panel, YEAR, spec.max_group_rows)
+    return rank.group_tiers(panel, YEAR, value, CODE, len(spec.labels), "bucket", method)
 
 
 def label_panel(panel: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
     """Tiers, income rank and tier names for a (materialised) panel, in contract order."""
-    if spec.rank_method == "ranges":
+    method = spec.rank_method
+    if method == "auto":
+        method = rank.choose_method(panel, YEAR, spec.max_group_rows)
+    if method == "ranges":
         tiered = rank.apply_tiers(
             panel, rank.tier_keys(panel, [YEAR], "PerMeter", CODE), [YEAR], "PerMeter", CODE, len(spec.labels)
         )
@@ -212,6 +220,6 @@ def label_panel(panel: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
 def feature_table(income: DataFrame, density: DataFrame, price: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
     """The labelled panel in contract order; the raw price the label came from is dropped."""
     panel = panel_join(income, density, price, spec)
-    if spec.rank_method == "ranges":
+    if spec.rank_method != "window":
         panel = materialized(panel)
     return label_panel(panel, spec)

@@ -242,7 +242,8 @@ def group_tiers(spark: SparkSession, zone: str) -> DataFrame:
 
 def group_percent_rank(spark: SparkSession, zone: str) -> DataFrame:
     """Income index percent rank within each year."""
-    ranked = rank.group_percent_rank(_ranked_panel(spark, zone), "year", "rfd_index", "income_rank")
+    p = _ranked_panel(spark, zone)
+    ranked = rank.group_percent_rank(p, "year", "rfd_index", "income_rank", rank.choose_method(p, "year"))
     return ranked.select("Codi_Barri", "year", "rfd_index", "income_rank")
 
 
