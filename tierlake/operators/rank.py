@@ -125,21 +125,61 @@ def tier_keys(
     return prefix_counts(keys, group, [value, tiebreak], _P + "c", ranges)
 
 
+# Copies regenerated by one output row at most; larger runs are cut into chunks first.
+COPY_CHUNK = 100_000
+
+
+def _bucket_span(b: int, n: Column, k: int) -> tuple[Column, Column]:
+    """First and last 1-based position of bucket ``b`` among ``n`` rows cut into ``k``."""
+    q = F.floor(n / F.lit(k)).cast("long")
+    r = n - q * k
+    lo = (b - 1) * q + F.least(F.lit(b - 1), r) + 1
+    hi = b * q + F.least(F.lit(b), r)
+    return lo, hi
+
+
 def apply_tiers(
     df: DataFrame, keys: DataFrame, group: Sequence[str], value: str, tiebreak: str, k: int, out: str = "bucket"
 ) -> DataFrame:
-    """Buckets for the rows of ``df`` from the key table :func:`tier_keys` built over them."""
+    """Buckets for the rows of ``df`` from the key table :func:`tier_keys` built over them.
+
+    A key held by one row gets position ``before + 1``.  Rows sharing a key (group, value and
+    tiebreak) are interchangeable, so they are never numbered one by one: they are folded to
+    distinct rows with a multiplicity (a map-side aggregate), each distinct row takes the next
+    span of positions, the span is cut at bucket boundaries by arithmetic, and each piece gives
+    back its copies.  A run of copies is regenerated in chunks of at most ``COPY_CHUNK`` rows
+    spread over tasks, so even a key holding a third of all rows never sits in one task.
+    """
     cols = df.columns
     keyset = [*group, value, tiebreak]
     rows = _join_null_safe(df, keys, keyset)
-    single = rows.where(F.col(_P + "c") == 1).withColumn(_P + "pos", F.col(_P + "before") + 1)
-    # Rows sharing group, value and tiebreak are interchangeable; number them in a fixed order.
-    block = Window.partitionBy(*keyset).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    multi = rows.where(F.col(_P + "c") > 1).withColumn(
-        _P + "pos", F.col(_P + "before") + F.row_number().over(block)
+    single = rows.where(F.col(_P + "c") == 1).select(
+        *cols, _bucket_of(F.col(_P + "before") + 1, F.col(_P + "total"), k).alias(out)
+    )
+    multi = rows.where(F.col(_P + "c") > 1)
+    distinct = multi.groupBy(*cols, _P + "before", _P + "total").agg(F.count(F.lit(1)).alias(_P + "m"))
+    earlier = Window.partitionBy(*keyset).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    start = F.col(_P + "before") + F.coalesce(F.sum(_P + "m").over(earlier), F.lit(0))
+    spans = distinct.withColumn(_P + "start", start)
+    first, last = F.col(_P + "start") + 1, F.col(_P + "start") + F.col(_P + "m")
+    pieces = []
+    for b in range(1, k + 1):
+        lo, hi = _bucket_span(b, F.col(_P + "total"), k)
+        size = F.greatest(F.lit(0), F.least(hi, last) - F.greatest(lo, first) + 1)
+        pieces.append(F.struct(F.lit(b).alias("b"), size.cast("long").alias("n")))
+    cut = spans.select(*cols, F.explode(F.filter(F.array(*pieces), lambda p: p["n"] > 0)).alias(_P + "piece"))
+    chunks = cut.select(
+        *cols,
+        F.col(_P + "piece.b").alias(out),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(_P + "piece.n") - 1) / COPY_CHUNK).cast("long"))).alias(_P + "chunk"),
+        F.col(_P + "piece.n").alias(_P + "n"),
     )
-    both = single.unionByName(multi)
-    return both.select(*cols, _bucket_of(F.col(_P + "pos"), F.col(_P + "total"), k).alias(out))
+    sized = chunks.withColumn(_P + "size", F.least(F.lit(COPY_CHUNK).cast("long"), F.col(_P + "n") - F.col(_P + "chunk") * COPY_CHUNK))
+    spread = sized.repartition(*keyset, _P + "chunk")
+    copies = spread.select(*cols, F.col(out).cast("int").alias(out), F.explode(F.array_repeat(F.lit(0), F.col(_P + "size").cast("int"))).alias(_P + "x"))
+    return single.unionByName(copies.drop(_P + "x"))
 
 
 def group_tiers(

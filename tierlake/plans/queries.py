@@ -407,3 +407,51 @@ def finished_run_lookup(spark: SparkSession, zone: str) -> DataFrame:
 
 def model_versions(spark: SparkSession, zone: str) -> DataFrame:
     return runs.model_versions(_landing(spark, zone, "model_runs"))
+
+
+# --- panel reports ---------------------------------------------------------------------------
+
+
+def tier_transitions(spark: SparkSession, zone: str) -> DataFrame:
+    """How neighbourhoods move between price tiers from one panel year to their next one.
+
+    Per code, each year is paired with the next year the code appears in; every distinct tier
+    of the first year is paired with every distinct tier of the second (repeated keys can hold
+    two tiers).  Counts distinct codes per (from_year, to_year, from_tier, to_tier).  The window
+    is partitioned by code, so each task holds a handful of rows per neighbourhood.
+    """
+    from pyspark.sql import Window
+
+    tiers = _features(spark, zone).select("Codi_Barri", "year", "price_tier").distinct()
+    years = tiers.select("Codi_Barri", "year").distinct()
+    nxt = years.withColumn("to_year", F.lead("year").over(Window.partitionBy("Codi_Barri").orderBy("year")))
+    pairs = nxt.where(F.col("to_year").isNotNull())
+    a = tiers.withColumnRenamed("price_tier", "from_tier")
+    b = tiers.select("Codi_Barri", F.col("year").alias("to_year"), F.col("price_tier").alias("to_tier"))
+    moves = pairs.join(a, ["Codi_Barri", "year"]).join(b, ["Codi_Barri", "to_year"])
+    return moves.groupBy(F.col("year").alias("from_year"), "to_year", "from_tier", "to_tier").agg(
+        F.count_distinct("Codi_Barri").alias("neighbourhoods")
+    )
+
+
+def quarantine_summary(spark: SparkSession, zone: str) -> DataFrame:
+    """Rows that formatting drops, per source, reason and year."""
+    inc = panel.income_rejects(_landing(spark, zone, "income_records")).select(
+        F.lit("income").alias("source"), "reason", F.col("Any").alias("year")
+    )
+    pri = panel.price_rejects(_landing(spark, zone, "price_records")).select(
+        F.lit("price").alias("source"), "reason", "year"
+    )
+    return inc.unionByName(pri).groupBy("source", "reason", "year").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def district_tier_mix(spark: SparkSession, zone: str) -> DataFrame:
+    """Feature rows per district and year in each price tier (tiers as columns).
+
+    The tier values are fixed, so the pivot needs no extra pass to find them, and the counts
+    are combined map-side before the shuffle, which a large district would otherwise skew.
+    """
+    ft = _features(spark, zone)
+    return ft.groupBy("Codi_Districte", "year").agg(
+        *[F.count_if(F.col("price_tier") == t).alias(t) for t in TIERS], F.count(F.lit(1)).alias("rows")
+    )

@@ -424,6 +424,42 @@ LABEL_INDEX_SQL = _with(
 FROM features WHERE price_tier IS NOT NULL GROUP BY price_tier""",
 )
 
+TIER_TRANSITIONS_SQL = _with(
+    PANEL_CTES,
+    """, tiers AS (SELECT DISTINCT Codi_Barri, year, price_tier FROM features),
+years AS (SELECT DISTINCT Codi_Barri, year FROM tiers),
+nxt AS (SELECT Codi_Barri, year, lead(year) OVER (PARTITION BY Codi_Barri ORDER BY year) AS to_year FROM years)
+SELECT n.year AS from_year, n.to_year, a.price_tier AS from_tier, b.price_tier AS to_tier,
+       count(DISTINCT n.Codi_Barri) AS neighbourhoods
+FROM nxt n JOIN tiers a ON a.Codi_Barri = n.Codi_Barri AND a.year = n.year
+JOIN tiers b ON b.Codi_Barri = n.Codi_Barri AND b.year = n.to_year
+WHERE n.to_year IS NOT NULL GROUP BY ALL""",
+)
+
+QUARANTINE_SUMMARY_SQL = _with(
+    FORMATTED_CTES,
+    """, rejects AS (
+    SELECT 'income' AS source,
+           CASE WHEN Codi_Barri IS NULL THEN 'null_code' WHEN Codi_Barri = 99 THEN 'sentinel' ELSE 'bad_index' END AS reason,
+           year
+    FROM income_typed WHERE Codi_Barri IS NULL OR Codi_Barri = 99 OR rfd_index IS NULL
+    UNION ALL
+    SELECT 'price', 'no_entries', NULL::INTEGER FROM price_records WHERE info IS NULL OR len(info) = 0
+    UNION ALL
+    SELECT 'price', CASE WHEN year IS NULL THEN 'null_year' ELSE 'null_price' END, year
+    FROM price_elements WHERE year IS NULL OR PerMeter IS NULL
+)
+SELECT source, reason, year, count(*) AS rows FROM rejects GROUP BY ALL""",
+)
+
+DISTRICT_TIER_MIX_SQL = _with(
+    PANEL_CTES,
+    """SELECT Codi_Districte, year, count(*) FILTER (WHERE price_tier = 'low') AS low,
+       count(*) FILTER (WHERE price_tier = 'mid') AS mid, count(*) FILTER (WHERE price_tier = 'high') AS high,
+       count(*) AS rows
+FROM features GROUP BY Codi_Districte, year""",
+)
+
 BY_QUERY = {
     "lenient_cast": LENIENT_INDEX_SQL,
     "drop_sentinel": INCOME_WITHOUT_SENTINEL_SQL,
@@ -480,4 +516,7 @@ BY_QUERY = {
     "land_density": LANDED_DENSITY_SQL,
     "land_price": LANDED_PRICE_SQL,
     "land_sources": LANDED_COUNTS_SQL,
+    "tier_transitions": TIER_TRANSITIONS_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "district_tier_mix": DISTRICT_TIER_MIX_SQL,
 }
