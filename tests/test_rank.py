@@ -1,5 +1,6 @@
 """The range-split ranking plan gives the rows of Spark's window functions."""
 
+import math
 import random
 
 import pytest
@@ -69,3 +70,16 @@ def test_approx_cutpoints_rank_error(spark):
         at_most = sum(1 for _, v in rows if v <= cut) / len(rows)
         below = sum(1 for _, v in rows if v < cut) / len(rows)
         assert below - 0.01 <= target <= at_most + 0.01
+
+
+@pytest.mark.parametrize("method", ["window", "ranges"])
+def test_order_statistics(spark, method):
+    rnd = random.Random(11)
+    rows = [(g, float(rnd.randint(0, 50))) for g in (1, 2) for _ in range(97)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    n = F.col("n")
+    got = {r.g: (r.n, r.a, r.b) for r in rank.order_statistics(df, "g", "v", {"a": F.ceil(n / 3), "b": F.ceil(2 * n / 3)}, ranges=4, method=method).collect()}
+    for g in (1, 2):
+        vals = sorted(v for gg, v in rows if gg == g)
+        k = len(vals)
+        assert got[g] == (k, vals[math.ceil(k / 3) - 1], vals[math.ceil(2 * k / 3) - 1])

@@ -82,7 +82,7 @@ class TrainingSetup:
     seed: int = 42
     validation: float = 0.2
     folds: int = 3
-    parallelism: int = 4
+    parallelism: int = 8
 
 
 def usable_rows(df: DataFrame, setup: TrainingSetup) -> DataFrame:

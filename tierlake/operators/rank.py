@@ -247,13 +247,23 @@ def order_statistics(
     value: str,
     positions: dict[str, Column],
     ranges: int | None = None,
+    method: str = "ranges",
 ) -> DataFrame:
     """Exact values at 1-based positions of each group's ascending order of ``value``.
 
     ``positions`` maps an output name to an expression of ``n`` (the group's row count, as
-    ``F.col("n")``).  One row per group with ``n`` and one column per position.
+    ``F.col("n")``).  One row per group with ``n`` and one column per position.  ``ranges``
+    counts rows before each distinct value without sorting a group in one task; ``window``
+    numbers the rows of each group in one sort.
     """
     group = _names(group)
+    if method == "window":
+        w = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_first())
+        numbered = df.select(*group, value).withColumn(_P + "rn", F.row_number().over(w)).withColumn(
+            "n", F.count(F.lit(1)).over(Window.partitionBy(*group))
+        )
+        picks = [F.max(F.when(F.col(_P + "rn") == pos, F.col(value))).alias(name) for name, pos in positions.items()]
+        return numbered.groupBy(*group).agg(F.first("n").alias("n"), *picks)
     ranges = ranges or default_ranges(df)
     keys = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias(_P + "c"))
     keys = prefix_counts(keys, group, [value], _P + "c", ranges).withColumnRenamed(_P + "total", "n")

@@ -270,7 +270,8 @@ def tier_value_agreement(spark: SparkSession, zone: str) -> DataFrame:
     tiered = panel.with_tiers(_ranked_panel(spark, zone))
     n = F.col("n")
     cuts = rank.order_statistics(
-        tiered, "year", "PerMeter", {"c1": F.ceil(n / 3), "c2": F.ceil(2 * n / 3)}
+        tiered, "year", "PerMeter", {"c1": F.ceil(n / 3), "c2": F.ceil(2 * n / 3)},
+        method=rank.choose_method(tiered, "year"),
     )
     joined = tiered.join(cuts, "year")
     v = F.col("PerMeter")
