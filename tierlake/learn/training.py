@@ -178,13 +178,20 @@ def prepare(features: DataFrame, setup: TrainingSetup) -> Prepared:
     return Prepared(features, train.drop("split"), validation.drop("split"))
 
 
+def cached(df: DataFrame) -> DataFrame:
+    """Persist ``df`` and fill the cache once, before concurrent fits read it."""
+    df = df.persist()
+    df.count()
+    return df
+
+
 def tune(prep: Prepared, specs: Sequence[ModelSpec], setup: TrainingSetup):
     """Cross-validate every setting, then refit each algorithm's chosen setting on all rows.
 
     Returns (per-fold rows, summary DataFrame, {algorithm: (params, fitted model)}).
     """
     spark = prep.train.sparkSession
-    train = prep.train.persist()
+    train = cached(prep.train)
     try:
         cv_rows = cross_validate(train, specs, setup)
         summary = grid_summary(spark, cv_rows, specs)

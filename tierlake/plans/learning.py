@@ -17,6 +17,7 @@ from tierlake.learn import features as feat
 from tierlake.learn import training as tr
 from tierlake.learn.registry import Registry
 from tierlake.learn.select import train_and_select as train_job
+from tierlake.operators import profile
 from tierlake.plans import queries, tables
 
 SETUP = tr.TrainingSetup()
@@ -116,7 +117,7 @@ def model_chain(spark: SparkSession, zone: str) -> DataFrame:
 def _cv(spark: SparkSession, zone: str):
     prep = _prepared(spark, zone)
     specs = tr.default_specs(SETUP.seed)
-    train = prep.train.persist()
+    train = tr.cached(prep.train)
     try:
         rows = tr.cross_validate(train, specs, SETUP)
     finally:
@@ -160,7 +161,7 @@ def promoted_model(spark: SparkSession, zone: str):
     """The Production model for this zone's data version, training one only if none exists."""
     reg = registry(spark, zone)
     ft = _features(spark, zone)
-    fp = tr.profile.schema_fingerprint(ft).first()["fingerprint"]
+    fp = profile.schema_fingerprint(ft).first()["fingerprint"]
     if reg.reusable_run(EXPERIMENT, fp) is None or reg.stage_path(MODEL_NAME) is None:
         train_job(spark, ft, reg, experiment=EXPERIMENT, model_name=MODEL_NAME)
     return reg.load(MODEL_NAME), ft

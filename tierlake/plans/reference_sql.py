@@ -411,6 +411,16 @@ SELECT "Any", Codi_Districte, Nom_Districte, Codi_Barri, Nom_Barri, poblacio, su
 
 LANDED_PRICE_SQL = STAMPED_PRICE_SQL
 
+DENSITY_SOURCE_KEYS_SQL = """
+SELECT "Any", Codi_Districte, Nom_Districte, Codi_Barri, Nom_Barri, poblacio AS "Població",
+       superficie AS "Superfície (ha)", densitat_gross AS "Densitat (hab/ha)", densitat_net AS "Densitat neta (hab/ha)"
+FROM density_records
+"""
+
+PRICE_SOURCE_KEYS_SQL = """
+SELECT price_id AS "_id", neigh_name AS "neigh_name ", district_id, district_name, info FROM price_records
+"""
+
 LANDED_COUNTS_SQL = """
 SELECT 'income' AS source, count(*) AS landed_rows FROM income_records
 UNION ALL SELECT 'density', count(*) FROM density_records
@@ -516,6 +526,8 @@ BY_QUERY = {
     "land_density": LANDED_DENSITY_SQL,
     "land_price": LANDED_PRICE_SQL,
     "land_sources": LANDED_COUNTS_SQL,
+    "json_array_scan": DENSITY_SOURCE_KEYS_SQL,
+    "json_lines_scan": PRICE_SOURCE_KEYS_SQL,
     "tier_transitions": TIER_TRANSITIONS_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
     "district_tier_mix": DISTRICT_TIER_MIX_SQL,
