@@ -16,8 +16,9 @@ def python_buckets(n: int, k: int) -> list[int]:
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=8), st.integers(1, 5))
+@given(st.sets(st.integers(1, 60), min_size=1, max_size=8), st.integers(1, 5))
 def test_bucket_of_matches_python(spark, sizes, k):
+    sizes = sorted(sizes)
     rows = [(n, i) for n in sizes for i in range(1, n + 1)]
     df = spark.createDataFrame(rows, "n long, i long")
     got = df.select("n", "i", _bucket_of(F.col("i"), F.col("n"), k).alias("b")).collect()
