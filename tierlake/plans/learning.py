@@ -86,7 +86,16 @@ def assemble_features(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def _fit_and_score(spark: SparkSession, zone: str, spec: tr.ModelSpec, params: dict, setup=SETUP) -> DataFrame:
-    prep = _prepared(spark, zone)
+    """Fit one setting on the training rows and score the validation rows.
+
+    The usable feature rows are written once to the checkpoint folder, so the fit and the
+    scoring read them instead of each rebuilding the feature table, and no cache outlives the
+    call.
+    """
+    from tierlake.plans.panel import materialized
+
+    rows = materialized(tr.usable_rows(_features(spark, zone), setup))
+    prep = tr.prepare(rows, setup)
     model = tr.fit_chain(spec, params, prep.train.drop("fold"), setup)
     return tr.score(model, prep.validation, ["Codi_Barri", "year", "price_tier"]).drop(tr.PROBABILITY)
 
