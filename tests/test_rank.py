@@ -83,3 +83,18 @@ def test_order_statistics(spark, method):
         vals = sorted(v for gg, v in rows if gg == g)
         k = len(vals)
         assert got[g] == (k, vals[math.ceil(k / 3) - 1], vals[math.ceil(2 * k / 3) - 1])
+
+
+def test_hot_key_spread_over_tasks_keeps_counts(spark):
+    from collections import Counter
+
+    rnd = random.Random(5)
+    # A third of the rows share one (group, value, tiebreak): half exact copies, half not.
+    rows = [(1, 5.0, 7, 0.0)] * 150 + [(1, 5.0, 7, rnd.random()) for _ in range(150)]
+    rows += [(1, float(rnd.randint(0, 20)), rnd.randint(0, 9), rnd.random()) for _ in range(600)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "g int, v double, t int, x double").repartition(6)
+    w = rank.group_tiers(df, "g", "v", "t", 3, method="window").collect()
+    r = rank.group_tiers(df, "g", "v", "t", 3, method="ranges", ranges=4).collect()
+    assert Counter((a.g, a.v, a.t, a.x) for a in r) == Counter((a.g, a.v, a.t, a.x) for a in w)
+    assert Counter((a.v, a.t, a.bucket) for a in r) == Counter((a.v, a.t, a.bucket) for a in w)

@@ -139,15 +139,23 @@ def _bucket_span(b: int, n: Column, k: int) -> tuple[Column, Column]:
 
 
 def apply_tiers(
-    df: DataFrame, keys: DataFrame, group: Sequence[str], value: str, tiebreak: str, k: int, out: str = "bucket"
+    df: DataFrame,
+    keys: DataFrame,
+    group: Sequence[str],
+    value: str,
+    tiebreak: str,
+    k: int,
+    out: str = "bucket",
+    ranges: int | None = None,
 ) -> DataFrame:
     """Buckets for the rows of ``df`` from the key table :func:`tier_keys` built over them.
 
     A key held by one row gets position ``before + 1``.  Rows sharing a key (group, value and
     tiebreak) are interchangeable, so they are never numbered one by one: they are folded to
     distinct rows with a multiplicity (a map-side aggregate), each distinct row takes the next
-    span of positions, the span is cut at bucket boundaries by arithmetic, and each piece gives
-    back its copies.  A run of copies is regenerated in chunks of at most ``COPY_CHUNK`` rows
+    span of positions (distinct rows of one key ordered by a row hash, with the same range-split
+    prefix counts as the keys), the span is cut at bucket boundaries by arithmetic, and each
+    piece gives back its copies.  A run of copies is regenerated in chunks of at most ``COPY_CHUNK`` rows
     spread over tasks, so even a key holding a third of all rows never sits in one task.
     """
     cols = df.columns
@@ -156,17 +164,22 @@ def apply_tiers(
     single = rows.where(F.col(_P + "c") == 1).select(
         *cols, _bucket_of(F.col(_P + "before") + 1, F.col(_P + "total"), k).alias(out)
     )
-    multi = rows.where(F.col(_P + "c") > 1)
-    distinct = multi.groupBy(*cols, _P + "before", _P + "total").agg(F.count(F.lit(1)).alias(_P + "m"))
-    earlier = Window.partitionBy(*keyset).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).rowsBetween(
-        Window.unboundedPreceding, -1
+    multi = rows.where(F.col(_P + "c") > 1).withColumnsRenamed(
+        {_P + "before": _P + "kbefore", _P + "total": _P + "ktotal"}
+    )
+    distinct = multi.groupBy(*cols, _P + "kbefore", _P + "ktotal").agg(F.count(F.lit(1)).alias(_P + "m"))
+    # Distinct rows of one key are interchangeable: order them by a row hash, so that the
+    # range-split prefix counts spread even a key with very many distinct rows over tasks.
+    others = [c for c in cols if c not in keyset]
+    hashed = distinct.withColumn(_P + "h", F.xxhash64(*[F.col(c) for c in cols]).cast("double"))
+    within = prefix_counts(hashed, keyset, [_P + "h", *others], _P + "m", ranges or default_ranges(df))
+    spans = within.withColumn(_P + "start", F.col(_P + "kbefore") + F.col(_P + "before")).withColumnRenamed(
+        _P + "ktotal", _P + "n_all"
     )
-    start = F.col(_P + "before") + F.coalesce(F.sum(_P + "m").over(earlier), F.lit(0))
-    spans = distinct.withColumn(_P + "start", start)
     first, last = F.col(_P + "start") + 1, F.col(_P + "start") + F.col(_P + "m")
     pieces = []
     for b in range(1, k + 1):
-        lo, hi = _bucket_span(b, F.col(_P + "total"), k)
+        lo, hi = _bucket_span(b, F.col(_P + "n_all"), k)
         size = F.greatest(F.lit(0), F.least(hi, last) - F.greatest(lo, first) + 1)
         pieces.append(F.struct(F.lit(b).alias("b"), size.cast("long").alias("n")))
     cut = spans.select(*cols, F.explode(F.filter(F.array(*pieces), lambda p: p["n"] > 0)).alias(_P + "piece"))
@@ -203,7 +216,7 @@ def group_tiers(
         return df.withColumn(out, F.ntile(k).over(Window.partitionBy(*group).orderBy(*order)))
     if method != "ranges":
         raise ValueError(f"unknown method {method!r}")
-    return apply_tiers(df, tier_keys(df, group, value, tiebreak, ranges), group, value, tiebreak, k, out)
+    return apply_tiers(df, tier_keys(df, group, value, tiebreak, ranges), group, value, tiebreak, k, out, ranges)
 
 
 def percent_rank_keys(df: DataFrame, group: Sequence[str], value: str, ranges: int | None = None) -> DataFrame:
