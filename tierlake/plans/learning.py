@@ -7,8 +7,6 @@ registry shared by all runs over the same landing zone.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +23,14 @@ MODEL_NAME = "price_tier_model"
 EXPERIMENT = "price_tier_panel"
 
 
-def _features(spark: SparkSession, zone: str) -> DataFrame:
-    return panel_features(spark, zone)
-
-
 def panel_features(spark: SparkSession, zone: str) -> DataFrame:
+    """The labelled feature table the models learn from."""
     return queries.feature_table(spark, zone)
 
 
+_features = panel_features
+
+
 def _prepared(spark: SparkSession, zone: str) -> tr.Prepared:
     return tr.prepare(_features(spark, zone), SETUP)
 

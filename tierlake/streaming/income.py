@@ -9,7 +9,6 @@ every input file exactly once: nothing is lost and nothing repeats.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators import shape
