@@ -185,15 +185,17 @@ def cached(df: DataFrame) -> DataFrame:
     return df
 
 
-def tune(prep: Prepared, specs: Sequence[ModelSpec], setup: TrainingSetup):
+def tune(prep: Prepared, specs: Sequence[ModelSpec], setup: TrainingSetup, cv_rows: Sequence[tuple] | None = None):
     """Cross-validate every setting, then refit each algorithm's chosen setting on all rows.
 
+    ``cv_rows`` may carry a cross-validation already run on the same rows, specs and setup.
     Returns (per-fold rows, summary DataFrame, {algorithm: (params, fitted model)}).
     """
     spark = prep.train.sparkSession
     train = cached(prep.train)
     try:
-        cv_rows = cross_validate(train, specs, setup)
+        if cv_rows is None:
+            cv_rows = cross_validate(train, specs, setup)
         summary = grid_summary(spark, cv_rows, specs)
         chosen_rows = summary.collect()
         fitted = {}

@@ -121,15 +121,32 @@ def model_chain(spark: SparkSession, zone: str) -> DataFrame:
     return tr.score(model, prep.validation, ["Codi_Barri", "year", "price_tier"])
 
 
+# Results of tuning and training already done in this process, by zone and data content.
+_DONE: dict[tuple, object] = {}
+
+
+def _data_key(spark: SparkSession, zone: str, ft: DataFrame, what: str) -> tuple:
+    """Identify a result by zone, purpose and the feature table's content fingerprint.
+
+    The content digest covers every value, so any change in the data gives a new key.
+    """
+    digest = profile.content_fingerprint(ft).first()
+    return (what, zone, digest["rows"], digest["fingerprint"])
+
+
 def _cv(spark: SparkSession, zone: str):
-    prep = _prepared(spark, zone)
+    """Per-fold accuracies of both grids, computed once per data version in this process."""
+    ft = _features(spark, zone)
+    key = _data_key(spark, zone, ft, "cv")
+    prep = tr.prepare(ft, SETUP)
     specs = tr.default_specs(SETUP.seed)
-    train = tr.cached(prep.train)
-    try:
-        rows = tr.cross_validate(train, specs, SETUP)
-    finally:
-        train.unpersist()
-    return prep, specs, rows
+    if key not in _DONE:
+        train = tr.cached(prep.train)
+        try:
+            _DONE[key] = tr.cross_validate(train, specs, SETUP)
+        finally:
+            train.unpersist()
+    return prep, specs, _DONE[key]
 
 
 def cv_results(spark: SparkSession, zone: str) -> DataFrame:
@@ -152,16 +169,31 @@ def registry(spark: SparkSession, zone: str) -> Registry:
     return Registry(spark, tables.shared_dir(spark, "registry", zone))
 
 
+def _train(spark: SparkSession, zone: str, ft: DataFrame):
+    """Run the training job, reusing a cross-validation of the same data done in this process."""
+    cv_rows = _DONE.get(_data_key(spark, zone, ft, "cv"))
+    out = train_job(
+        spark, ft, registry(spark, zone), experiment=EXPERIMENT, model_name=MODEL_NAME, cv_rows=cv_rows
+    )
+    _DONE[_data_key(spark, zone, ft, "cv")] = out.cv_rows
+    _DONE[_data_key(spark, zone, ft, "train")] = out
+    return out
+
+
 def train_and_select(spark: SparkSession, zone: str) -> DataFrame:
     """Tune both algorithms, save and record both, promote and reload the winner."""
-    out = train_job(spark, _features(spark, zone), registry(spark, zone), experiment=EXPERIMENT, model_name=MODEL_NAME)
-    return out.results
+    return _train(spark, zone, _features(spark, zone)).results
 
 
 def reload_and_score(spark: SparkSession, zone: str) -> DataFrame:
-    """Reload the promoted model by name and stage and rescore its validation rows."""
-    out = train_job(spark, _features(spark, zone), registry(spark, zone), experiment=EXPERIMENT, model_name=MODEL_NAME)
-    return out.reload
+    """Reload the promoted model by name and stage and rescore its validation rows.
+
+    Uses the training done in this process on the same data if there is one (its in-memory
+    winner is still at hand), and trains otherwise.
+    """
+    ft = _features(spark, zone)
+    done = _DONE.get(_data_key(spark, zone, ft, "train"))
+    return (done or _train(spark, zone, ft)).reload
 
 
 def promoted_model(spark: SparkSession, zone: str):
@@ -170,7 +202,7 @@ def promoted_model(spark: SparkSession, zone: str):
     ft = _features(spark, zone)
     fp = profile.schema_fingerprint(ft).first()["fingerprint"]
     if reg.reusable_run(EXPERIMENT, fp) is None or reg.stage_path(MODEL_NAME) is None:
-        train_job(spark, ft, reg, experiment=EXPERIMENT, model_name=MODEL_NAME)
+        _train(spark, zone, ft)
     return reg.load(MODEL_NAME), ft
 
 
