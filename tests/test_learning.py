@@ -58,3 +58,29 @@ def test_models_beat_majority(spark, zone, name):
     acc = sum(1 for r in scored if r.price_tier == r.predicted_tier) / n
     assert acc >= majority + 0.1
     assert {r.predicted_tier for r in scored} <= {"low", "mid", "high"}
+
+
+def test_train_reload_and_batch_laws(spark, zone):
+    results = {r.algorithm: r for r in learning.train_and_select(spark, zone).collect()}
+    assert set(results) == {"logistic_regression", "random_forest"}
+    assert sum(r.is_best for r in results.values()) == 1
+    for r in results.values():
+        assert r.weighted_recall == pytest.approx(r.accuracy)
+    best = next(r for r in results.values() if r.is_best)
+    assert best.accuracy >= max(r.accuracy for r in results.values())
+    assert best.fingerprint == learning.queries.data_fingerprint(spark, zone).first().fingerprint
+
+    prep = tr.prepare(learning.panel_features(spark, zone), tr.TrainingSetup())
+    validation = prep.validation.collect()
+    majority = max(sum(1 for r in validation if r.price_tier == t) for t in ("low", "mid", "high")) / len(validation)
+    assert best.accuracy >= majority + 0.1
+
+    reload = learning.reload_and_score(spark, zone).first()
+    assert reload.identical_predictions and reload.accuracy_before == reload.accuracy_after
+    assert reload.rows == len(validation) and reload.accuracy_after == pytest.approx(best.accuracy)
+
+    scored = learning.batch_score(spark, zone).collect()
+    assert all(abs(sum(r.probability) - 1) < 1e-6 and all(0 <= p <= 1 for p in r.probability) for r in scored)
+    model = learning.registry(spark, zone).load(learning.MODEL_NAME)
+    labels = list(model.stages[0].labels)
+    assert all(labels[max(range(len(labels)), key=lambda i: r.probability[i])] == r.predicted_tier for r in scored)
