@@ -470,6 +470,54 @@ DISTRICT_TIER_MIX_SQL = _with(
 FROM features GROUP BY Codi_Districte, year""",
 )
 
+# Columns of the feature contract whose NULLs the checks count (the name column is exempt).
+_CHECKED_COLUMNS = ["Codi_Barri", "Codi_Districte", "year", "rfd_index", "population", "density_gross",
+                    "density_net", "surface", "income_rank", "price_tier"]
+
+PUBLISH_CHECKS_SQL = _with(
+    PANEL_CTES,
+    """, unresolved AS (
+    SELECT count(*) AS n FROM (SELECT DISTINCT neigh_name FROM price_fmt p
+    WHERE year BETWEEN 2013 AND 2017
+      AND NOT EXISTS (SELECT 1 FROM dim d WHERE d.name_key = lower(trim(p.neigh_name, ' '))))
+), nulls AS (
+    SELECT """ + " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in _CHECKED_COLUMNS) + """ AS n FROM features
+), dup AS (
+    SELECT count(*) AS n FROM (SELECT 1 FROM features GROUP BY Codi_Barri, year HAVING count(*) > 1)
+), classes AS (
+    SELECT count(DISTINCT price_tier) + coalesce(max(CASE WHEN price_tier IS NULL THEN 1 ELSE 0 END), 0) AS n FROM features
+)
+SELECT 'unresolved_names' AS "check", n AS observed, n = 0 AS passed FROM unresolved
+UNION ALL SELECT 'not_empty', count(*), count(*) > 0 FROM features
+UNION ALL SELECT 'columns', 0::BIGINT, true
+UNION ALL SELECT 'no_nulls', n, n = 0 FROM nulls
+UNION ALL SELECT 'unique_key', n, n = 0 FROM dup
+UNION ALL SELECT 'min_classes', n, n >= 3 FROM classes""",
+)
+
+GATE_SUITE_SQL = _with(
+    PANEL_CTES,
+    """, m AS (
+    SELECT 1 AS seq, 'not_empty' AS "check", NULL::VARCHAR AS subject, count(*) AS observed, count(*) > 0 AS passed
+    FROM features
+    UNION ALL SELECT 2, 'columns', NULL, 0::BIGINT, true
+"""
+    + "".join(
+        f"    UNION ALL SELECT {3 + i}, 'no_nulls', '{c}', count(*) FILTER (WHERE {c} IS NULL),"
+        f" count(*) FILTER (WHERE {c} IS NULL) = 0 FROM features\n"
+        for i, c in enumerate(_CHECKED_COLUMNS)
+    )
+    + f"""    UNION ALL SELECT {3 + len(_CHECKED_COLUMNS)}, 'unique_key', NULL, n, n = 0
+    FROM (SELECT count(*) AS n FROM (SELECT 1 FROM features GROUP BY Codi_Barri, year HAVING count(*) > 1))
+    UNION ALL SELECT {4 + len(_CHECKED_COLUMNS)}, 'min_classes', NULL, n, n >= 3
+    FROM (SELECT count(DISTINCT price_tier) + coalesce(max(CASE WHEN price_tier IS NULL THEN 1 ELSE 0 END), 0) AS n
+          FROM features)
+)
+SELECT seq::INTEGER AS seq, "check", subject, observed, passed FROM m
+WHERE seq <= coalesce((SELECT min(seq) FROM m WHERE NOT passed), 1000000)
+ORDER BY seq""",
+)
+
 BY_QUERY = {
     "lenient_cast": LENIENT_INDEX_SQL,
     "drop_sentinel": INCOME_WITHOUT_SENTINEL_SQL,
@@ -531,4 +579,6 @@ BY_QUERY = {
     "tier_transitions": TIER_TRANSITIONS_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
     "district_tier_mix": DISTRICT_TIER_MIX_SQL,
+    "publish_feature_table": PUBLISH_CHECKS_SQL,
+    "gate_suite": GATE_SUITE_SQL,
 }
