@@ -518,6 +518,42 @@ WHERE seq <= coalesce((SELECT min(seq) FROM m WHERE NOT passed), 1000000)
 ORDER BY seq""",
 )
 
+ONE_HOT_SQL = _with(
+    PANEL_CTES,
+    """, fit AS (
+    SELECT CAST(Codi_Districte AS VARCHAR) AS cat, count(*) AS n FROM features
+    WHERE year BETWEEN 2013 AND 2016 AND Codi_Districte IS NOT NULL GROUP BY 1
+), idx AS (SELECT cat, (row_number() OVER (ORDER BY n DESC, cat ASC) - 1)::INTEGER AS slot FROM fit)
+SELECT f.Codi_Barri, f.year, f.Codi_Districte, i.slot, (SELECT count(*) FROM fit)::INTEGER AS width
+FROM features f LEFT JOIN idx i ON CAST(f.Codi_Districte AS VARCHAR) = i.cat""",
+)
+
+ASSEMBLED_FEATURES_SQL = _with(
+    PANEL_CTES,
+    """SELECT Codi_Barri, year, [rfd_index, population::DOUBLE, density_gross, density_net, surface] AS features
+FROM features
+WHERE price_tier IS NOT NULL AND rfd_index IS NOT NULL AND population IS NOT NULL AND density_gross IS NOT NULL
+  AND density_net IS NOT NULL AND surface IS NOT NULL""",
+)
+
+WRITE_ONCE_SQL = _with(
+    FORMATTED_CTES,
+    """SELECT 1 AS call, 'written' AS action, (SELECT count(*) FROM density_fmt) AS rows_after
+UNION ALL SELECT 2, 'skipped', (SELECT count(*) FROM density_fmt)
+UNION ALL SELECT 3, 'written', (SELECT count(*) FROM income_fmt)
+UNION ALL SELECT 4, 'written', (SELECT count(*) FROM density_fmt)""",
+)
+
+RESUME_SQL = _with(
+    FORMATTED_CTES,
+    """SELECT 'landing' AS zone, 'income' AS source, 'skipped' AS action, (SELECT count(*) FROM income_records) AS rows
+UNION ALL SELECT 'landing', 'density', 'skipped', (SELECT count(*) FROM density_records)
+UNION ALL SELECT 'landing', 'price', 'skipped', (SELECT count(*) FROM price_records)
+UNION ALL SELECT 'formatted', 'income', 'skipped', (SELECT count(*) FROM income_fmt)
+UNION ALL SELECT 'formatted', 'density', 'written', (SELECT count(*) FROM density_fmt)
+UNION ALL SELECT 'formatted', 'price', 'written', (SELECT count(*) FROM price_fmt)""",
+)
+
 BY_QUERY = {
     "lenient_cast": LENIENT_INDEX_SQL,
     "drop_sentinel": INCOME_WITHOUT_SENTINEL_SQL,
@@ -581,4 +617,9 @@ BY_QUERY = {
     "district_tier_mix": DISTRICT_TIER_MIX_SQL,
     "publish_feature_table": PUBLISH_CHECKS_SQL,
     "gate_suite": GATE_SUITE_SQL,
+    "one_hot": ONE_HOT_SQL,
+    "assemble_features": ASSEMBLED_FEATURES_SQL,
+    "stream_format_income": FORMATTED_INCOME_SQL,
+    "write_once": WRITE_ONCE_SQL,
+    "resume_after_stop": RESUME_SQL,
 }
