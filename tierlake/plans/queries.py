@@ -456,3 +456,17 @@ def district_tier_mix(spark: SparkSession, zone: str) -> DataFrame:
     return ft.groupBy("Codi_Districte", "year").agg(
         *[F.count_if(F.col("price_tier") == t).alias(t) for t in TIERS], F.count(F.lit(1)).alias("rows")
     )
+
+
+def price_feature_correlation(spark: SparkSession, zone: str) -> DataFrame:
+    """Per analysis year, Pearson correlation of price per square metre with each feature.
+
+    A first look at whether income and density carry the signal the tier models learn; one
+    aggregate per year, combined map-side, over the joined panel.
+    """
+    features = ["rfd_index", "population", "density_gross", "density_net", "surface"]
+    p = _panel(spark, zone)
+    return p.groupBy("year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.corr(F.col("PerMeter"), F.col(c).cast("double")).alias(f"corr_{c}") for c in features],
+    )

@@ -554,6 +554,14 @@ UNION ALL SELECT 'formatted', 'density', 'written', (SELECT count(*) FROM densit
 UNION ALL SELECT 'formatted', 'price', 'written', (SELECT count(*) FROM price_fmt)""",
 )
 
+PRICE_FEATURE_CORRELATION_SQL = _with(
+    PANEL_CTES,
+    """SELECT year, count(*) AS rows, corr(PerMeter, rfd_index) AS corr_rfd_index,
+       corr(PerMeter, population::DOUBLE) AS corr_population, corr(PerMeter, density_gross) AS corr_density_gross,
+       corr(PerMeter, density_net) AS corr_density_net, corr(PerMeter, surface) AS corr_surface
+FROM panel GROUP BY year""",
+)
+
 BY_QUERY = {
     "lenient_cast": LENIENT_INDEX_SQL,
     "drop_sentinel": INCOME_WITHOUT_SENTINEL_SQL,
@@ -622,4 +630,5 @@ BY_QUERY = {
     "stream_format_income": FORMATTED_INCOME_SQL,
     "write_once": WRITE_ONCE_SQL,
     "resume_after_stop": RESUME_SQL,
+    "price_feature_correlation": PRICE_FEATURE_CORRELATION_SQL,
 }
