@@ -311,9 +311,9 @@ def approx_percent_rank(
     value: str,
     out: str = "percent_rank",
     steps: int = 200,
-    accuracy: int = 100000,
+    accuracy: int = 10000,
 ) -> DataFrame:
-    """Percent rank within each group to within about 1/steps (absolute), from a sketch.
+    """Percent rank within each group to within about 1/steps + 1/accuracy, from a sketch.
 
     Each group keeps ``steps + 1`` quantile values.  A row's count of smaller values lies
     between (J - 1) n / steps and J n / steps, J being the number of quantile values below the
