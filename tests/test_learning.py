@@ -84,3 +84,17 @@ def test_train_reload_and_batch_laws(spark, zone):
     model = learning.registry(spark, zone).load(learning.MODEL_NAME)
     labels = list(model.stages[0].labels)
     assert all(labels[max(range(len(labels)), key=lambda i: r.probability[i])] == r.predicted_tier for r in scored)
+
+
+def test_split_and_folds_on_odd_rows(spark, odd_zone):
+    rows = tr.usable_rows(learning.panel_features(spark, odd_zone), tr.TrainingSetup())
+    a = feat.seeded_split(rows, 42, 0.2, keys=rows.columns)
+    n = a.count()
+    v = a.where("split = 'validation'").count()
+    assert abs(v - 0.2 * n) <= 3 * math.sqrt(0.16 * n)
+    b = feat.seeded_split(rows.repartition(5), 42, 0.2, keys=rows.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    folds = learning.fold_assignment(spark, odd_zone)
+    m = folds.count()
+    counts = [r["count"] for r in folds.groupBy("fold").count().collect()]
+    assert len(counts) == 3 and all(abs(c - m / 3) <= 3 * math.sqrt(2 * m / 9) for c in counts)
