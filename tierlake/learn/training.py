@@ -2,7 +2,7 @@
 
 Tuning is a K-fold grid search by mean accuracy on training rows, then a refit of each
 algorithm's best setting on all training rows.  Every fit is a distributed Spark ML job; fits
-run a few at a time from driver threads, as ``CrossValidator(parallelism=...)`` does.
+run a few at a time from threads of Spark's driver, as ``CrossValidator(parallelism=...)`` does.
 Accuracy of a fit on a fold is one aggregate over its predictions.
 """
 

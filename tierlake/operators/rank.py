@@ -47,7 +47,7 @@ MAX_GROUP_ROWS = 2_000_000
 def choose_method(df: DataFrame, group: str | Sequence[str], max_group_rows: int = MAX_GROUP_ROWS) -> str:
     """``window`` when every group fits one task comfortably, else ``ranges``.
 
-    One aggregate over the group sizes; only its single maximum reaches the driver.
+    One aggregate over the group sizes; only its single maximum reaches Spark's driver.
     """
     sizes = df.groupBy(*_names(group)).agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.agg(F.max("n")).first()[0]
