@@ -340,33 +340,40 @@ def publish_feature_table(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def gate_not_empty(spark: SparkSession, zone: str) -> DataFrame:
+    """The feature table's row count and whether it has rows."""
     return quality.gate_not_empty(_features(spark, zone))
 
 
 def gate_columns(spark: SparkSession, zone: str) -> DataFrame:
+    """The panel's columns against the feature contract: ok, moved, missing or extra."""
     return quality.gate_columns(_panel(spark, zone), schemas.FEATURE_CONTRACT)
 
 
 def gate_no_nulls(spark: SparkSession, zone: str) -> DataFrame:
+    """NULL cells per contract column of the feature table (the name column exempt)."""
     cols = [c for c in schemas.FEATURE_CONTRACT if c != panel.NAME]
     return quality.gate_no_nulls(_features(spark, zone), cols)
 
 
 def gate_unique_key(spark: SparkSession, zone: str) -> DataFrame:
+    """(Codi_Barri, year) values held by more than one feature row."""
     return quality.duplicate_keys(_features(spark, zone), [panel.CODE, panel.YEAR])
 
 
 def gate_min_classes(spark: SparkSession, zone: str) -> DataFrame:
+    """Distinct price tiers of the feature table (NULL as one) against the minimum of 3."""
     return quality.gate_min_classes(_features(spark, zone), "price_tier", len(TIERS))
 
 
 def gate_suite(spark: SparkSession, zone: str) -> DataFrame:
+    """The feature table's checks in order, up to and including the first failing row."""
     return quality.gate_suite(
         _features(spark, zone), schemas.FEATURE_CONTRACT, [panel.CODE, panel.YEAR], "price_tier", len(TIERS), [panel.NAME]
     )
 
 
 def gate_nan_counts(spark: SparkSession, zone: str) -> DataFrame:
+    """NaN and NULL cells per floating feature column."""
     cols = ["rfd_index", "density_gross", "density_net", "surface", "income_rank"]
     return quality.gate_nan_counts(_features(spark, zone), cols)
 
@@ -375,14 +382,17 @@ def gate_nan_counts(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, zone: str) -> DataFrame:
+    """Per scored run: rows, accuracy and support-weighted precision, recall and F1."""
     return metric_ops.classification_metrics(_landing(spark, zone, "scored_rows"), "run_id", "price_tier", "predicted_tier")
 
 
 def per_class_metrics(spark: SparkSession, zone: str) -> DataFrame:
+    """Per scored run and tier: support, predicted rows, recall and precision."""
     return metric_ops.per_class_metrics(_landing(spark, zone, "scored_rows"), "run_id", "price_tier", "predicted_tier", TIERS)
 
 
 def confusion_matrix(spark: SparkSession, zone: str) -> DataFrame:
+    """Per scored run: all nine (actual, predicted) tier pairs, zero-filled."""
     return metric_ops.confusion_matrix(_landing(spark, zone, "scored_rows"), "run_id", "price_tier", "predicted_tier", TIERS)
 
 
@@ -395,18 +405,22 @@ def run_table(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, zone: str) -> DataFrame:
+    """Finished runs ranked per training call by logged accuracy; rank 1 is best."""
     return runs.model_leaderboard(_landing(spark, zone, "model_runs"))
 
 
 def metrics_long(spark: SparkSession, zone: str) -> DataFrame:
+    """One row per run and logged metric."""
     return runs.metrics_long(_landing(spark, zone, "model_runs"))
 
 
 def finished_run_lookup(spark: SparkSession, zone: str) -> DataFrame:
+    """Per experiment and data fingerprint, the latest finished run to reuse, or none."""
     return runs.finished_run_lookup(_landing(spark, zone, "model_runs"))
 
 
 def model_versions(spark: SparkSession, zone: str) -> DataFrame:
+    """Registry versions per model name from the run history; the latest is Production."""
     return runs.model_versions(_landing(spark, zone, "model_runs"))
 
 
