@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm import credentials, minhash, packing, pieces, rules, separators
+from tierlake.llm import classifier, credentials, minhash, packing, pieces, rules, separators, shards, vectors, warc
 from tierlake.plans.tables import read_table
 
 
@@ -21,6 +21,13 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def shard_placement(spark: SparkSession, tables: str) -> DataFrame:
+    """The shard of every document, out of 64; documents without an id are placed by their text."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    return shards.place_rows(docs, key, [f"shard-{i:02d}" for i in range(64)]).drop("text")
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens placed in sequences of at most 2048 tokens."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
@@ -32,12 +39,28 @@ def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return pieces.code_texts(read_table(spark, tables, "documents").select("doc_id", "text"))
 
 
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Vectors with a cosine of at least 0.95, as links counted and components."""
+    return vectors.link_vectors(read_table(spark, tables, "embeddings"))
+
+
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that share at least 85 % of their three-word runs, by component."""
     docs = read_table(spark, tables, "documents")
     return minhash.group_near_copies(docs, width=3, threshold=0.85).drop("row_key")
 
 
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality score from weak labels, and whether it passes."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return classifier.score_quality(docs)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page written to a web archive, as read back from it."""
+    return warc.archive_pages(read_table(spark, tables, "pages"))
+
+
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Tokens of every document, counted in flat token files by their separators."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")

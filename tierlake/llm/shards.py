@@ -52,9 +52,6 @@ def place_rows(rows: DataFrame, key: Column, shards: list[str], slots: int = SLO
 
 
 def write_shards(placed: DataFrame, folder: str, max_rows: int = 100_000) -> None:
-    """Write each shard to a folder of its own, in files of at most ``max_rows`` rows.
-
-    Rows stay in the tasks that read them, spread by slot, so that no task gathers a shard.
-    """
+    """Write each shard to a folder of its own, by eight tasks, in files of at most ``max_rows`` rows."""
     spread = placed.repartition("shard", F.pmod(F.xxhash64(*placed.columns), F.lit(8)))
     spread.write.option("maxRecordsPerFile", max_rows).partitionBy("shard").parquet(folder)
