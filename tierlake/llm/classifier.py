@@ -1,6 +1,6 @@
 """A quality classifier that needs no hand-made labels.
 
-Simple heuristics vote on each document or abstain, most for bad, some for good.  How often they agree tells how
+Simple heuristics vote on each document or abstain, each for one kind of junk, one for text that has none.  How often they agree tells how
 far each can be trusted: expectation-maximisation over the counts of vote patterns gives every
 pattern its probability of being good.  These weak labels train a linear model over hashed word
 shapes, which then scores every document, also those no heuristic has a view on.
@@ -8,6 +8,9 @@ shapes, which then scores every document, also those no heuristic has a view on.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -24,7 +27,6 @@ HEURISTICS = {
     "symbols": (0.005, 0.04), "capitals": (0.1, 0.3), "shouts": (0.002, 0.02),
     "repeats": (0.02, 0.2), "same_words": (0.7, 0.9), "same_lines": (0.05, 0.3),
 }
-SENTENCES = (0.02, 0.4)  # usual share of words that end a sentence
 TRAIN_ROWS = 20_000
 MIN_WORDS = 20
 NEUTRAL = 30
@@ -57,13 +59,13 @@ def describe(docs: DataFrame, text_col: str = "text", buckets: int = 1 << 16) ->
         F.filter(F.split("text", "\n"), lambda line: line != "").alias("lines"),
     ).withColumn("again", F.size(F.filter("words", lambda word, i: F.coalesce(word == F.get("words", i - 1), F.lit(False)))))
     measures = _measures(F.col("text"), F.col("words"), F.col("lines"), F.col("again"))
-    ends = F.try_divide(F.size(F.filter("shapes", lambda shape: shape.endswith("a."))).cast("double"), F.size("shapes"))
-    usual = F.forall(F.array(*[measures[name] <= most for name, (most, _) in HEURISTICS.items()]), lambda x: x)
-    vote = lambda condition, side: F.when((F.size("words") >= MIN_WORDS) & condition, side).otherwise(-1)
-    votes = [vote(measures[name] >= bad, 0) for name, (_, bad) in HEURISTICS.items()]
-    votes += [vote(usual, 1), vote(ends.between(*SENTENCES), 1)]
+    measured = split.select("row", "words", "shapes", "again", *[m.alias(name) for name, m in measures.items()])
+    long = F.size("words") >= MIN_WORDS
+    votes = [F.when(long & (F.col(name) >= bad), 0).otherwise(-1) for name, (_, bad) in HEURISTICS.items()]
+    usual = reduce(and_, [F.col(name) <= most for name, (most, _) in HEURISTICS.items()], long)
+    votes.append(F.when(usual, 1).otherwise(-1))
     terms = F.concat("shapes", F.array_repeat(F.lit("="), F.col("again")), F.array_repeat(F.lit("~"), NEUTRAL))
-    ready = split.select("row", F.array(*votes).alias("votes"), terms.alias("terms"))
+    ready = measured.select("row", F.array(*votes).alias("votes"), terms.alias("terms"))
     counted = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts").transform(ready)
     return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted).select("row", "votes", "features")
 
