@@ -91,9 +91,9 @@ def score_quality(docs: DataFrame, text_col: str = "text", train_rows: int = TRA
     """Every row of ``docs`` without its text, with ``score`` (0 to 1) and ``kept`` (score >= ``least``).
 
     The vote counts cover all documents.  The linear model is fitted on about ``train_rows`` of
-    them, chosen by a hash.  On null, blank and very short texts no heuristic
-    votes, and the score is what little the word shapes say.  If the heuristics see only one kind,
-    all scores are that kind's.  Columns named ``score`` or ``kept`` are replaced.
+    them, chosen by a hash.  Texts under 20 words, null and blank ones among them, say too little to
+    be rejected: they get a score but are kept.  If the heuristics see only one kind, all scores are
+    that kind's.  Columns named ``score`` or ``kept`` are replaced.
     """
     known = materialise(describe(docs, text_col), "quality-features")
     found = known.groupBy("votes").count().collect()  # at most 2 to the number of heuristics

@@ -8,6 +8,7 @@ ids are read off backwards.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 SPACE = "▁"
+LETTERS = "A-Za-zÀ-ɏ"
 MEMORY = 200_000
 
 
@@ -64,8 +66,8 @@ class Neighbours(dict):
 class PieceCoder(Recent):
     """Maps a unit of text to (ids joined by commas, number of ids, decoded text).
 
-    A unit is a word with the blanks before it, or one line break.  No piece of the model
-    reaches over a unit's border, so units are encoded one by one and remembered.
+    A unit is a run of Latin letters or of other characters with the blanks before it, or one line break.
+    No piece of the model reaches over a unit's border, so units are encoded one by one and remembered.
     """
 
     def __init__(self, model: bytes):
@@ -78,14 +80,15 @@ class PieceCoder(Recent):
         self.scores = {self.pieces[i]: library.get_score(i) for i in plain}
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in range(len(self.pieces)) if library.is_byte(i)}
         self.values = {i: value for value, i in self.bytes.items()}
-        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece[1:] or "\n" in piece[:-1] for piece in self.ids):
-            raise ValueError("the model has pieces that reach over words")
+        self.units = re.compile(f"{SPACE}*(?:[{LETTERS}]+|[^{LETTERS}{SPACE}\n]+)|{SPACE}+|\n")
+        if any(self.units.fullmatch(piece) is None for piece in self.ids):
+            raise ValueError("the model has pieces that reach over units")
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            if self._merged(piece) == [piece]:  # others can never come out of merging
+            # Single characters are what is left where no longer piece fits; some pieces never come out of merging.
+            if len(piece) > 1 and self._merged(piece) == [piece]:
                 self.automaton.add_word(piece, (piece, len(piece), Neighbours(piece, self._merged)))
         self.automaton.make_automaton()
-        self.units = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals; for one or two tokens."""
@@ -160,14 +163,18 @@ def code_texts(docs: DataFrame, text_col: str = "text", model_file: str | None =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(model.value)
-        for whole in batches:
-            for batch in (whole.slice(at, 500) for at in range(0, whole.num_rows, 500)):
-                rows = []
-                for text in batch.column(batch.num_columns - 1):
-                    ids, n, decoded = coder.code(text.as_py())
-                    rows.append((n, sha(ids), sha(decoded), *([ids, decoded] if full else [])))
-                columns = [pa.array(c, pa.string() if k else pa.int64()) for k, c in enumerate(zip(*rows, strict=True))]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*[f.name for f in kept], *names])
+        gc.disable()  # the coder remembers many tuples but makes no cycles; looking for them takes a fifth of the time
+        try:
+            for whole in batches:
+                for batch in (whole.slice(at, 500) for at in range(0, whole.num_rows, 500)):
+                    rows = []
+                    for text in batch.column(batch.num_columns - 1):
+                        ids, n, decoded = coder.code(text.as_py())
+                        rows.append((n, sha(ids), sha(decoded), *([ids, decoded] if full else [])))
+                    columns = [pa.array(c, pa.string() if k else pa.int64()) for k, c in enumerate(zip(*rows, strict=True))]
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*[f.name for f in kept], *names])
+        finally:
+            gc.enable()
 
     out = source.mapInArrow(run, StructType([*kept, *added]))
     return out.withColumn("ids", F.split("ids", ",").cast("array<int>")) if full else out
