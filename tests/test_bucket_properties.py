@@ -1,10 +1,10 @@
-"""Bucket arithmetic of the range-split plan against a plain Python cut, for many sizes."""
+"""Bucket arithmetic of equal-count tiers against a plain Python cut, for many sizes."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tierlake.operators.rank import _bucket_of, _bucket_span
+from tierlake.operators.rank import _bucket_of
 
 
 def python_buckets(n: int, k: int) -> list[int]:
@@ -25,10 +25,3 @@ def test_bucket_of_matches_python(spark, sizes, k):
     for n in set(sizes):
         mine = [r.b for r in sorted((r for r in got if r.n == n), key=lambda r: r.i)]
         assert mine == python_buckets(n, k)
-        spans = df.where(F.col("n") == n).limit(1).select(
-            *[x.alias(f"{name}{b}") for b in range(1, k + 1) for name, x in zip(("lo", "hi"), _bucket_span(b, F.col("n"), k))]
-        ).first()
-        for b in range(1, k + 1):
-            members = [i + 1 for i, x in enumerate(python_buckets(n, k)) if x == b]
-            lo, hi = spans[f"lo{b}"], spans[f"hi{b}"]
-            assert list(range(lo, hi + 1)) == members

@@ -6,9 +6,9 @@ from tierlake.functions import bucket_label, lenient_decimal, normalize_key
 
 
 def test_lenient_decimal(spark):
-    rows = [("93.4",), (" 72.0 ",), ("-",), ("",), ("n.d.",), ("93,4",), (None,), ("1e5",), ("NaN",), ("1d",), (".5",), ("+3",)]
+    rows = [("93.4",), (" 72.0 ",), ("-",), ("",), ("n.d.",), ("93,4",), (None,), ("1e5",), ("NaN",), ("1d",), (".5",), ("+3",), ("93.4\n",)]
     df = spark.createDataFrame(rows, "t string").select(lenient_decimal("t").alias("v"))
-    assert [r.v for r in df.collect()] == [93.4, 72.0, None, None, None, None, None, None, None, None, 0.5, 3.0]
+    assert [r.v for r in df.collect()] == [93.4, 72.0, None, None, None, None, None, None, None, None, 0.5, 3.0, None]
 
 
 def test_normalize_key_trims_spaces_only_and_lowers(spark):

@@ -45,9 +45,8 @@ def frames(spark, income=INCOME, price=PRICE, density=None):
     return panel.format_income(inc), panel.format_density(den), panel.format_price(pri)
 
 
-@pytest.mark.parametrize("method", ["window", "ranges"])
-def test_golden_feature_table(spark, method):
-    ft = panel.feature_table(*frames(spark), panel.PanelSpec(rank_method=method))
+def test_golden_feature_table(spark):
+    ft = panel.feature_table(*frames(spark))
     got = sorted((r.Codi_Barri, r.year, round(r.income_rank, 6), r.price_tier) for r in ft.collect())
     assert got == [(1, 2013, 0.0, "low"), (1, 2014, 0.0, "low"), (2, 2013, round(1 / 3, 6), "low"),
                    (3, 2013, round(1 / 3, 6), "mid"), (4, 2013, 1.0, "high")]
@@ -95,8 +94,9 @@ def test_suite_stops_at_first_failure(spark):
     inc, den, pri = frames(spark)
     ft = panel.feature_table(inc, den, pri).withColumn("surface", F.lit(None).cast("double"))
     rows = quality.gate_suite(ft, schemas.FEATURE_CONTRACT, ["Codi_Barri", "year"], "price_tier", 3, ["Nom_Barri"]).collect()
-    assert rows[-1].check == "no_nulls" and rows[-1].subject == "surface" and not rows[-1].passed
-    assert all(r.passed for r in rows[:-1])
+    checked = [c for c in schemas.FEATURE_CONTRACT if c != "Nom_Barri"]
+    assert [r.subject for r in rows if r.check == "no_nulls"] == checked  # also the columns after the failing one
+    assert [r.subject for r in rows if not r.passed] == ["surface"] and rows[-1].check == "no_nulls"
     with pytest.raises(quality.DataQualityError, match="surface"):
         quality.enforce(quality.gate_suite(ft, schemas.FEATURE_CONTRACT, ["Codi_Barri", "year"], "price_tier", 3, ["Nom_Barri"]))
 

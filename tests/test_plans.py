@@ -26,19 +26,3 @@ def test_filters_are_pushed_to_the_scan(spark, zone):
 def test_no_python_in_the_feature_table(spark, zone):
     text = plan(spark, queries.feature_table(spark, zone))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
-
-
-def test_both_windows_share_one_exchange(spark, zone):
-    import re
-
-    from tierlake.plans import panel, tables
-
-    inc = panel.format_income(tables.read_table(spark, zone, "income_records"))
-    den = panel.format_density(tables.read_table(spark, zone, "density_records"))
-    pri = panel.format_price(tables.read_table(spark, zone, "price_records"))
-    labelled = panel.label_panel(panel.materialized(panel.panel_join(inc, den, pri)), panel.PanelSpec(rank_method="window"))
-    labelled.write.format("noop").mode("overwrite").save()
-    text = plan(spark, labelled)
-    final = text.split("Initial Plan")[0]
-    assert len(re.findall(r"^\(\d+\) Exchange", final, re.M)) == 1
-    assert len(re.findall(r"^\(\d+\) Window", final, re.M)) == 2

@@ -1,16 +1,10 @@
 """Ranking within groups: equal-count buckets, percent ranks and order statistics.
 
-Two exact methods give the same rows:
-
-* ``window`` is Spark's ``ntile`` / ``percent_rank`` over ``Window.partitionBy(group)``.  It is
-  the simplest plan, but each group is sorted whole by one task, so a few large groups (say,
-  five years of a panel) keep the whole cluster idle but five cores.
-* ``ranges`` spreads each group over many tasks.  Rows are first collapsed to distinct ordering
-  keys with their counts (a map-side partial aggregate), each group's keys are cut into value
-  ranges at approximate quantiles, the keys are ranked inside their (group, range) partition,
-  and the count of all earlier ranges is added back as an offset.  Cut points only affect
-  balance, never results: equal values always share a range, so ties rank together.  A value
-  that alone holds a third of a group is one key after the partial aggregate, not a hot sort.
+A group can hold a fifth of a panel, so no task sorts one.  ``earlier_totals`` sorts all rows over
+the cluster by group and order, counts each task's share of each group, and adds what earlier tasks
+hold to each row's number within its task.  Exact ranks, buckets and order statistics follow by
+arithmetic.  Ties are settled by the remaining columns, so the result doesn't depend on the order or
+the partitioning of the input.
 
 The approximate operators answer the same questions from per-group quantile sketches, within a
 stated rank error, without sorting at all.
@@ -23,6 +17,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
+
+from tierlake.plans.tables import materialized
 
 _P = "__rk_"
 
@@ -31,29 +28,6 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def default_ranges(df: DataFrame) -> int:
-    """Ranges per group for the ``ranges`` method: the session's shuffle width."""
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    try:
-        return max(1, int(conf))
-    except (TypeError, ValueError):
-        return 200
-
-
-# Largest group one task should sort whole; bigger groups take the range-split plan.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def choose_method(df: DataFrame, group: str | Sequence[str], max_group_rows: int = MAX_GROUP_ROWS) -> str:
-    """``window`` when every group fits one task comfortably, else ``ranges``.
-
-    One aggregate over the group sizes; only its single maximum reaches Spark's driver.
-    """
-    sizes = df.groupBy(*_names(group)).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0]
-    return "window" if largest is None or largest <= max_group_rows else "ranges"
-
-
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``on`` where NULL equals NULL; keeps the left copies of the key columns."""
     renamed = right.select(
@@ -64,43 +38,30 @@ def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return joined.drop(*[_P + "r_" + c for c in on])
 
 
-def prefix_counts(
-    keys: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    weight: str,
-    ranges: int,
-    accuracy: int = 10000,
-) -> DataFrame:
-    """For distinct keys, the summed ``weight`` of all keys strictly earlier within the group.
+def earlier_totals(df: DataFrame, group: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``df`` with ``__rk_before`` and ``__rk_total``: summed ``weight`` of earlier rows and of the group.
 
-    ``keys`` has one row per distinct (group, order) value and a ``weight`` column.  Adds
-    ``__rk_before`` and ``__rk_total`` (the group's summed weight).  Order is ascending with
-    NULL first; the first order column must be numeric, as it defines the value ranges.
+    Rows are ordered ascending, NULL first, by ``order`` and then by the remaining columns; without
+    ``weight`` each row weighs 1.  The sorted rows are written once with the number of their range,
+    so that counts and rows come from the same cut even if a task is repeated.
     """
-    v = order[0]
-    if ranges > 1:
-        fractions = [i / ranges for i in range(1, ranges)]
-        cuts = keys.groupBy(*group).agg(F.percentile_approx(v, fractions, accuracy).alias(_P + "cuts"))
-        keyed = _join_null_safe(keys, cuts, group, "left")
-        below = F.size(F.filter(F.col(_P + "cuts"), lambda c: c < F.col(v)))
-        keyed = keyed.withColumn(_P + "range", F.coalesce(below, F.lit(0))).drop(_P + "cuts")
-    else:
-        keyed = keys.withColumn(_P + "range", F.lit(0))
+    rest = [f.name for f in df.schema if f.name not in (*group, *order) and not isinstance(f.dataType, MapType)]
+    sequence = [F.col(f"`{c}`").asc_nulls_first() for c in (*order, *rest)]
+    # The row id lets copies of one row lie in several ranges.
+    numbered = df.withColumn(_P + "row", F.monotonically_increasing_id())
+    dealt = numbered.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group], *sequence, _P + "row")
+    rows = materialized(dealt.withColumn(_P + "range", F.spark_partition_id()), "ranked")
+    one = F.lit(1).cast("long") if weight is None else F.col(weight)
+    shares = rows.groupBy(*group, _P + "range").agg(F.sum(one).alias(_P + "share"))
     earlier = Window.unboundedPreceding, -1
-    in_range = Window.partitionBy(*group, _P + "range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    keyed = keyed.withColumn(
-        _P + "before_in", F.coalesce(F.sum(weight).over(in_range.rowsBetween(*earlier)), F.lit(0))
-    )
-    totals = keyed.groupBy(*group, _P + "range").agg(F.sum(weight).alias(_P + "rw"))
-    by_range = Window.partitionBy(*group).orderBy(_P + "range")
-    totals = totals.withColumn(
-        _P + "offset", F.coalesce(F.sum(_P + "rw").over(by_range.rowsBetween(*earlier)), F.lit(0))
-    ).withColumn(_P + "total", F.sum(_P + "rw").over(Window.partitionBy(*group)))
-    out = _join_null_safe(keyed, totals.drop(_P + "rw"), [*group, _P + "range"])
-    return out.withColumn(_P + "before", F.col(_P + "offset") + F.col(_P + "before_in")).drop(
-        _P + "offset", _P + "before_in", _P + "range"
+    in_group = Window.partitionBy(*group)
+    shares = shares.select(
+        *group, _P + "range", F.sum(_P + "share").over(in_group).alias(_P + "total"),
+        F.coalesce(F.sum(_P + "share").over(in_group.orderBy(_P + "range").rowsBetween(*earlier)), F.lit(0)).alias(_P + "offset"),
     )
+    in_range = Window.partitionBy(*group, _P + "range").orderBy(*sequence, _P + "row").rowsBetween(*earlier)
+    placed = _join_null_safe(rows.withColumn(_P + "within", F.coalesce(F.sum(one).over(in_range), F.lit(0))), shares, [*group, _P + "range"])
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns], (F.col(_P + "offset") + F.col(_P + "within")).alias(_P + "before"), _P + "total")
 
 
 def _bucket_of(position: Column, n: Column, k: int) -> Column:
@@ -116,175 +77,40 @@ def _bucket_of(position: Column, n: Column, k: int) -> Column:
     return F.when(position <= head, first).otherwise(rest).cast("int")
 
 
-def tier_keys(
-    df: DataFrame, group: Sequence[str], value: str, tiebreak: str, ranges: int | None = None
-) -> DataFrame:
-    """Distinct (group, value, tiebreak) keys with their row count, rows before them, and n."""
-    ranges = ranges or default_ranges(df)
-    keys = df.groupBy(*group, value, tiebreak).agg(F.count(F.lit(1)).alias(_P + "c"))
-    return prefix_counts(keys, group, [value, tiebreak], _P + "c", ranges)
-
-
-# Copies regenerated by one output row at most; larger runs are cut into chunks first.
-COPY_CHUNK = 100_000
-
-
-def _bucket_span(b: int, n: Column, k: int) -> tuple[Column, Column]:
-    """First and last 1-based position of bucket ``b`` among ``n`` rows cut into ``k``."""
-    q = F.floor(n / F.lit(k)).cast("long")
-    r = n - q * k
-    lo = (b - 1) * q + F.least(F.lit(b - 1), r) + 1
-    hi = b * q + F.least(F.lit(b), r)
-    return lo, hi
-
-
-def apply_tiers(
-    df: DataFrame,
-    keys: DataFrame,
-    group: Sequence[str],
-    value: str,
-    tiebreak: str,
-    k: int,
-    out: str = "bucket",
-    ranges: int | None = None,
-) -> DataFrame:
-    """Buckets for the rows of ``df`` from the key table :func:`tier_keys` built over them.
-
-    A key held by one row gets position ``before + 1``.  Rows sharing a key (group, value and
-    tiebreak) are interchangeable, so they are never numbered one by one: they are folded to
-    distinct rows with a multiplicity (a map-side aggregate), each distinct row takes the next
-    span of positions (distinct rows of one key ordered by a row hash, with the same range-split
-    prefix counts as the keys), the span is cut at bucket boundaries by arithmetic, and each
-    piece gives back its copies.  A run of copies is regenerated in chunks of at most ``COPY_CHUNK`` rows
-    spread over tasks, so even a key holding a third of all rows never sits in one task.
-    """
-    cols = df.columns
-    keyset = [*group, value, tiebreak]
-    rows = _join_null_safe(df, keys, keyset)
-    single = rows.where(F.col(_P + "c") == 1).select(
-        *cols, _bucket_of(F.col(_P + "before") + 1, F.col(_P + "total"), k).alias(out)
-    )
-    multi = rows.where(F.col(_P + "c") > 1).withColumnsRenamed(
-        {_P + "before": _P + "kbefore", _P + "total": _P + "ktotal"}
-    )
-    distinct = multi.groupBy(*cols, _P + "kbefore", _P + "ktotal").agg(F.count(F.lit(1)).alias(_P + "m"))
-    # Distinct rows of one key are interchangeable: order them by a row hash, so that the
-    # range-split prefix counts spread even a key with very many distinct rows over tasks.
-    others = [c for c in cols if c not in keyset]
-    hashed = distinct.withColumn(_P + "h", F.xxhash64(*[F.col(c) for c in cols]).cast("double"))
-    within = prefix_counts(hashed, keyset, [_P + "h", *others], _P + "m", ranges or default_ranges(df))
-    spans = within.withColumn(_P + "start", F.col(_P + "kbefore") + F.col(_P + "before")).withColumnRenamed(
-        _P + "ktotal", _P + "n_all"
-    )
-    first, last = F.col(_P + "start") + 1, F.col(_P + "start") + F.col(_P + "m")
-    pieces = []
-    for b in range(1, k + 1):
-        lo, hi = _bucket_span(b, F.col(_P + "n_all"), k)
-        size = F.greatest(F.lit(0), F.least(hi, last) - F.greatest(lo, first) + 1)
-        pieces.append(F.struct(F.lit(b).alias("b"), size.cast("long").alias("n")))
-    cut = spans.select(*cols, F.explode(F.filter(F.array(*pieces), lambda p: p["n"] > 0)).alias(_P + "piece"))
-    chunks = cut.select(
-        *cols,
-        F.col(_P + "piece.b").alias(out),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(_P + "piece.n") - 1) / COPY_CHUNK).cast("long"))).alias(_P + "chunk"),
-        F.col(_P + "piece.n").alias(_P + "n"),
-    )
-    sized = chunks.withColumn(_P + "size", F.least(F.lit(COPY_CHUNK).cast("long"), F.col(_P + "n") - F.col(_P + "chunk") * COPY_CHUNK))
-    spread = sized.repartition(*keyset, _P + "chunk")
-    copies = spread.select(*cols, F.col(out).cast("int").alias(out), F.explode(F.array_repeat(F.lit(0), F.col(_P + "size").cast("int"))).alias(_P + "x"))
-    return single.unionByName(copies.drop(_P + "x"))
-
-
-def group_tiers(
-    df: DataFrame,
-    group: str | Sequence[str],
-    value: str,
-    tiebreak: str,
-    k: int,
-    out: str = "bucket",
-    method: str = "ranges",
-    ranges: int | None = None,
-) -> DataFrame:
-    """Cut each group, ordered by (value, tiebreak) ascending with NULL first, into k
+def group_tiers(df: DataFrame, group: str | Sequence[str], value: str, tiebreak: str, k: int, out: str = "bucket") -> DataFrame:
+    """Cut each group, ordered by (value, tiebreak, other columns) ascending with NULL first, into k
     consecutive buckets numbered 1..k whose sizes differ by at most one, larger first.
-
-    Rows tied on both value and tiebreak may exchange buckets.  One row per input row.
     """
-    group = _names(group)
-    order = [F.col(value).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
-    if method == "window":
-        return df.withColumn(out, F.ntile(k).over(Window.partitionBy(*group).orderBy(*order)))
-    if method != "ranges":
-        raise ValueError(f"unknown method {method!r}")
-    return apply_tiers(df, tier_keys(df, group, value, tiebreak, ranges), group, value, tiebreak, k, out, ranges)
+    placed = earlier_totals(df, _names(group), [value, tiebreak])
+    return placed.select(*df.columns, _bucket_of(F.col(_P + "before") + 1, F.col(_P + "total"), k).alias(out))
 
 
-def percent_rank_keys(df: DataFrame, group: Sequence[str], value: str, ranges: int | None = None) -> DataFrame:
-    """Distinct (group, value) keys with the count of smaller rows and the group's n."""
-    ranges = ranges or default_ranges(df)
-    keys = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias(_P + "c"))
-    return prefix_counts(keys, group, [value], _P + "c", ranges).drop(_P + "c")
+def _value_totals(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Distinct values of each group with their rows, the rows before them and the group's rows."""
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias(_P + "rows"))
+    return earlier_totals(counts, group, [value], _P + "rows")
 
 
-def apply_percent_rank(df: DataFrame, keys: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
-    """Percent ranks for the rows of ``df`` from :func:`percent_rank_keys` built over them."""
-    rows = _join_null_safe(df, keys, [*group, value])
-    n, before = F.col(_P + "total"), F.col(_P + "before")
-    rank = F.when(n > 1, before / (n - 1)).otherwise(F.lit(0.0))
-    return rows.select(*df.columns, rank.alias(out))
-
-
-def group_percent_rank(
-    df: DataFrame,
-    group: str | Sequence[str],
-    value: str,
-    out: str = "percent_rank",
-    method: str = "ranges",
-    ranges: int | None = None,
-) -> DataFrame:
+def group_percent_rank(df: DataFrame, group: str | Sequence[str], value: str, out: str = "percent_rank") -> DataFrame:
     """(r - 1) / (n - 1) within each group, r being one plus the rows with a smaller value;
     0 for a one-row group.  Ties share a rank; there is no tie-breaker.
     """
     group = _names(group)
-    if method == "window":
-        w = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_first())
-        return df.withColumn(out, F.percent_rank().over(w))
-    if method != "ranges":
-        raise ValueError(f"unknown method {method!r}")
-    return apply_percent_rank(df, percent_rank_keys(df, group, value, ranges), group, value, out)
+    rows = _join_null_safe(df, _value_totals(df, group, value), [*group, value])
+    n, before = F.col(_P + "total"), F.col(_P + "before")
+    return rows.select(*df.columns, F.when(n > 1, before / (n - 1)).otherwise(F.lit(0.0)).alias(out))
 
 
-def order_statistics(
-    df: DataFrame,
-    group: str | Sequence[str],
-    value: str,
-    positions: dict[str, Column],
-    ranges: int | None = None,
-    method: str = "ranges",
-) -> DataFrame:
+def order_statistics(df: DataFrame, group: str | Sequence[str], value: str, positions: dict[str, Column]) -> DataFrame:
     """Exact values at 1-based positions of each group's ascending order of ``value``.
 
     ``positions`` maps an output name to an expression of ``n`` (the group's row count, as
-    ``F.col("n")``).  One row per group with ``n`` and one column per position.  ``ranges``
-    counts rows before each distinct value without sorting a group in one task; ``window``
-    numbers the rows of each group in one sort.
+    ``F.col("n")``).  One row per group with ``n`` and one column per position.
     """
     group = _names(group)
-    if method == "window":
-        w = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_first())
-        numbered = df.select(*group, value).withColumn(_P + "rn", F.row_number().over(w)).withColumn(
-            "n", F.count(F.lit(1)).over(Window.partitionBy(*group))
-        )
-        picks = [F.max(F.when(F.col(_P + "rn") == pos, F.col(value))).alias(name) for name, pos in positions.items()]
-        return numbered.groupBy(*group).agg(F.first("n").alias("n"), *picks)
-    ranges = ranges or default_ranges(df)
-    keys = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias(_P + "c"))
-    keys = prefix_counts(keys, group, [value], _P + "c", ranges).withColumnRenamed(_P + "total", "n")
-    before, c = F.col(_P + "before"), F.col(_P + "c")
-    picks = []
-    for name, pos in positions.items():
-        hit = (before < pos) & (pos <= before + c)
-        picks.append(F.max(F.when(hit, F.col(value))).alias(name))
+    keys = _value_totals(df, group, value).withColumnRenamed(_P + "total", "n")
+    before, last = F.col(_P + "before"), F.col(_P + "before") + F.col(_P + "rows")
+    picks = [F.max(F.when((before < at) & (at <= last), F.col(value))).alias(name) for name, at in positions.items()]
     return keys.groupBy(*group).agg(F.first("n").alias("n"), *picks)
 
 

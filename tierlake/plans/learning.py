@@ -90,9 +90,9 @@ def _fit_and_score(spark: SparkSession, zone: str, spec: tr.ModelSpec, params: d
     scoring read them instead of each rebuilding the feature table, and no cache outlives the
     call.
     """
-    from tierlake.plans.panel import materialized
+    from tierlake.plans.tables import materialized
 
-    rows = materialized(tr.usable_rows(_features(spark, zone), setup))
+    rows = materialized(tr.usable_rows(_features(spark, zone), setup), "usable-rows")
     prep = tr.prepare(rows, setup)
     model = tr.fit_chain(spec, params, prep.train.drop("fold"), setup)
     return tr.score(model, prep.validation, ["Codi_Barri", "year", "price_tier"]).drop(tr.PROBABILITY)

@@ -29,17 +29,12 @@ class PanelSpec:
     """Settings of the panel build.
 
     ``years`` is the inclusive analysis range, ``sentinels`` the codes of the unknown
-    neighbourhood, ``labels`` the tier names from the cheapest to the dearest third, and
-    ``rank_method`` the exact ranking plan (``ranges`` spreads a year over many tasks,
-    ``window`` sorts each year in one task, ``auto`` picks ``window`` while the largest year
-    stays under ``max_group_rows`` and ``ranges`` beyond).
+    neighbourhood, and ``labels`` the tier names from the cheapest to the dearest third.
     """
 
     years: tuple[int, int] = (2013, 2017)
     sentinels: tuple[int, ...] = (99,)
     labels: tuple[str, ...] = ("low", "mid", "high")
-    rank_method: str = "auto"
-    max_group_rows: int = rank.MAX_GROUP_ROWS
     contract: tuple[str, ...] = field(default_factory=lambda: tuple(schemas.FEATURE_CONTRACT))
 
 
@@ -175,51 +170,18 @@ def panel_join(income: DataFrame, density: DataFrame, price: DataFrame, spec: Pa
     return joined.select(*schemas.PANEL_CONTRACT, "PerMeter")
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once as a Parquet table in the session's checkpoint folder, read back.
-
-    The ranking plans read the joined panel several times (keys, cut points, offsets, the rows
-    themselves); reading it back from a written table computes the three-way join once, keeps
-    the plan small and gives the optimizer real sizes.  Lost executors re-read the table instead
-    of recomputing the joins.
-    """
-    from tierlake.plans.tables import work_dir
-
-    spark = df.sparkSession
-    path = work_dir(spark, "panel")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def with_tiers(panel: DataFrame, spec: PanelSpec = DEFAULT, value: str = "PerMeter") -> DataFrame:
     """Add ``bucket`` (1..k) by price within the year, code breaking ties."""
-    method = spec.rank_method
-    if method == "auto":
-        method = rank.choose_method(panel, YEAR, spec.max_group_rows)
-    return rank.group_tiers(panel, YEAR, value, CODE, len(spec.labels), "bucket", method)
+    return rank.group_tiers(panel, YEAR, value, CODE, len(spec.labels), "bucket")
 
 
 def label_panel(panel: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
-    """Tiers, income rank and tier names for a (materialised) panel, in contract order."""
-    method = spec.rank_method
-    if method == "auto":
-        method = rank.choose_method(panel, YEAR, spec.max_group_rows)
-    if method == "ranges":
-        tiered = rank.apply_tiers(
-            panel, rank.tier_keys(panel, [YEAR], "PerMeter", CODE), [YEAR], "PerMeter", CODE, len(spec.labels)
-        )
-        ranked = rank.apply_percent_rank(
-            tiered, rank.percent_rank_keys(panel, [YEAR], "rfd_index"), [YEAR], "rfd_index", "income_rank"
-        )
-    else:
-        ranked = rank.group_percent_rank(with_tiers(panel, spec), YEAR, "rfd_index", "income_rank", "window")
+    """Tiers, income rank and tier names for a panel, in contract order."""
+    ranked = rank.group_percent_rank(with_tiers(panel, spec), YEAR, "rfd_index", "income_rank")
     labelled = ranked.withColumn("price_tier", bucket_label("bucket", spec.labels))
     return shape.contract_projection(labelled, list(spec.contract))
 
 
 def feature_table(income: DataFrame, density: DataFrame, price: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
     """The labelled panel in contract order; the raw price the label came from is dropped."""
-    panel = panel_join(income, density, price, spec)
-    if spec.rank_method != "window":
-        panel = materialized(panel)
-    return label_panel(panel, spec)
+    return label_panel(panel_join(income, density, price, spec), spec)

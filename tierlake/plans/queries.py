@@ -39,11 +39,6 @@ def _panel(spark: SparkSession, zone: str) -> DataFrame:
     return panel.panel_join(*_formatted(spark, zone))
 
 
-def _ranked_panel(spark: SparkSession, zone: str) -> DataFrame:
-    """The panel, materialised once because the ranking plans read it several times."""
-    return panel.materialized(_panel(spark, zone))
-
-
 # --- formatting ------------------------------------------------------------------------------
 
 
@@ -236,14 +231,14 @@ def contract_projection(spark: SparkSession, zone: str) -> DataFrame:
 
 def group_tiers(spark: SparkSession, zone: str) -> DataFrame:
     """Price terciles per year (bucket 1 to 3), code breaking price ties."""
-    tiered = panel.with_tiers(_ranked_panel(spark, zone))
+    tiered = panel.with_tiers(_panel(spark, zone))
     return tiered.select("Codi_Barri", "year", "PerMeter", "bucket")
 
 
 def group_percent_rank(spark: SparkSession, zone: str) -> DataFrame:
     """Income index percent rank within each year."""
-    p = _ranked_panel(spark, zone)
-    ranked = rank.group_percent_rank(p, "year", "rfd_index", "income_rank", rank.choose_method(p, "year"))
+    p = _panel(spark, zone)
+    ranked = rank.group_percent_rank(p, "year", "rfd_index", "income_rank")
     return ranked.select("Codi_Barri", "year", "rfd_index", "income_rank")
 
 
@@ -251,7 +246,7 @@ def bucket_label(spark: SparkSession, zone: str) -> DataFrame:
     """Price buckets named low, mid and high."""
     from tierlake.functions import bucket_label as label
 
-    tiered = panel.with_tiers(_ranked_panel(spark, zone))
+    tiered = panel.with_tiers(_panel(spark, zone))
     return tiered.select("Codi_Barri", "year", "bucket", label("bucket", TIERS).alias("price_tier"))
 
 
@@ -267,13 +262,10 @@ def class_balance(spark: SparkSession, zone: str) -> DataFrame:
 
 def tier_value_agreement(spark: SparkSession, zone: str) -> DataFrame:
     """Per year, how many count-based tiers equal the tiers value cut points give."""
-    tiered = panel.with_tiers(_ranked_panel(spark, zone))
+    tiered = panel.with_tiers(_panel(spark, zone))
     n = F.col("n")
-    cuts = rank.order_statistics(
-        tiered, "year", "PerMeter", {"c1": F.ceil(n / 3), "c2": F.ceil(2 * n / 3)},
-        method=rank.choose_method(tiered, "year"),
-    )
-    joined = tiered.join(cuts, "year")
+    cuts = rank.order_statistics(tiered, "year", "PerMeter", {"c1": F.ceil(n / 3), "c2": F.ceil(2 * n / 3)})
+    joined = tiered.join(F.broadcast(cuts), "year")  # one row per analysis year
     v = F.col("PerMeter")
     value_bucket = F.when(v <= F.col("c1"), 1).when(v <= F.col("c2"), 2).otherwise(3)
     return joined.groupBy("year").agg(

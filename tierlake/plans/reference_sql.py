@@ -514,7 +514,7 @@ GATE_SUITE_SQL = _with(
           FROM features)
 )
 SELECT seq::INTEGER AS seq, "check", subject, observed, passed FROM m
-WHERE seq <= coalesce((SELECT min(seq) FROM m WHERE NOT passed), 1000000)
+WHERE seq <= coalesce((SELECT max(seq) FROM m WHERE "check" = (SELECT "check" FROM m WHERE NOT passed ORDER BY seq LIMIT 1)), 1000000)
 ORDER BY seq""",
 )
 

@@ -43,3 +43,14 @@ def shared_dir(spark: SparkSession, purpose: str, zone_dir: str) -> str:
     """A folder path shared by every run over the same landing zone (model registry, runs)."""
     tag = hashlib.sha256(zone_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tierlake/{purpose}/{tag}"
+
+
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a Parquet table below the working root and read back.
+
+    Lost executors re-read the table instead of computing it again, and every later reader sees
+    the same rows in the same place.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
