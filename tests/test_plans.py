@@ -26,3 +26,13 @@ def test_filters_are_pushed_to_the_scan(spark, zone):
 def test_no_python_in_the_feature_table(spark, zone):
     text = plan(spark, queries.feature_table(spark, zone))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+def test_run_history_grows_by_every_call(spark, zone):
+    from tierlake.plans import tables
+
+    path = tables.shared_dir(spark, "run_history", zone)
+    rows = queries.run_table(spark, zone).count()
+    before = spark.read.parquet(path).count()
+    queries.run_table(spark, zone)
+    assert spark.read.parquet(path).count() == before + rows

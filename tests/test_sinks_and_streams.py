@@ -83,3 +83,11 @@ def test_content_fingerprint_laws(spark):
     changed = profile.content_fingerprint(landing(spark, [(*ROWS[0][:6], "60.1", T1)] + ROWS[1:])).first()
     nulls_moved = profile.content_fingerprint(landing(spark, ROWS[:5] + [(None, None, None, None, None, 10, None, T1)] + ROWS[6:])).first()
     assert len({base.fingerprint, one_less.fingerprint, changed.fingerprint, nulls_moved.fingerprint}) == 4
+
+
+def test_few_files_per_folder_from_many_tasks(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("cast(id % 4 as int) AS year", "id").repartition(40)
+    sinks.partitioned_sink(rows, str(tmp_path / "t"))
+    for year in range(4):
+        assert len(list((tmp_path / "t" / f"year={year}").glob("part-*.parquet"))) <= 2
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 2000

@@ -8,8 +8,10 @@ it takes to promote its winner.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -69,11 +71,22 @@ class Registry:
     def versions(self) -> DataFrame:
         return run_ops.model_versions(self.runs())
 
+    def staged_run(self, model_name: str, stage: str = run_ops.PRODUCTION) -> Row | None:
+        """Version, saved path and settings of the model currently in ``stage`` (None when there is none)."""
+        v = self.versions().where((F.col("model_name") == model_name) & (F.col("stage") == stage)).select("run_id", "version")
+        found = v.join(self.runs().select("run_id", "model_path", "params"), "run_id")
+        return found.orderBy(F.col("version").desc()).first()
+
     def stage_path(self, model_name: str, stage: str = run_ops.PRODUCTION) -> str | None:
-        """Saved path of the model version currently in ``stage`` (None when there is none)."""
-        v = self.versions().where((F.col("model_name") == model_name) & (F.col("stage") == stage))
-        hit = v.join(self.runs().select("run_id", "model_path"), "run_id").orderBy(F.col("version").desc()).limit(1).collect()
-        return hit[0]["model_path"] if hit else None
+        hit = self.staged_run(model_name, stage)
+        return hit["model_path"] if hit else None
+
+    def search_results(self, key: str, schema: str, search: Callable[[], list[tuple]]) -> list[tuple]:
+        """Per-fold results kept under ``key``, which must name data, grids and split; else ``search`` runs."""
+        path = f"{self.root}/searches/{key}"
+        if not sinks.has_finished_write(self.spark, path):
+            sinks.overwrite_sink(self.spark.createDataFrame(search(), schema), path)
+        return [tuple(r) for r in self.spark.read.schema(schema).parquet(path).collect()]
 
     def load(self, model_name: str, stage: str = run_ops.PRODUCTION) -> PipelineModel:
         """Load a registered model by name and stage, not by path."""

@@ -1,12 +1,14 @@
 """Named queries of the training side over a landing zone folder.
 
 The feature table is built from the landing tables exactly as :mod:`tierlake.plans.queries`
-builds it; models and run history are kept below the session's checkpoint folder, in a
-registry shared by all runs over the same landing zone.
+builds it; models and run history are kept beside the sessions' checkpoint folders, in a
+registry shared by all sessions over the same landing zone.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +92,7 @@ def _fit_and_score(spark: SparkSession, zone: str, spec: tr.ModelSpec, params: d
     scoring read them instead of each rebuilding the feature table, and no cache outlives the
     call.
     """
-    from tierlake.plans.tables import materialized
-
-    rows = materialized(tr.usable_rows(_features(spark, zone), setup), "usable-rows")
+    rows = tables.materialized(tr.usable_rows(_features(spark, zone), setup), "usable-rows")
     prep = tr.prepare(rows, setup)
     model = tr.fit_chain(spec, params, prep.train.drop("fold"), setup)
     return tr.score(model, prep.validation, ["Codi_Barri", "year", "price_tier"]).drop(tr.PROBABILITY)
@@ -121,43 +121,38 @@ def model_chain(spark: SparkSession, zone: str) -> DataFrame:
     return tr.score(model, prep.validation, ["Codi_Barri", "year", "price_tier"])
 
 
-# Results of tuning and training already done in this process, by zone and data content.
-_DONE: dict[tuple, object] = {}
-
-
-def _data_key(spark: SparkSession, zone: str, ft: DataFrame, what: str) -> tuple:
-    """Identify a result by zone, purpose and the feature table's content fingerprint.
-
-    The content digest covers every value, so any change in the data gives a new key.
-    """
+def _content(ft: DataFrame) -> str:
+    """Digest of every value of the feature table, so that any change in the data shows."""
     digest = profile.content_fingerprint(ft).first()
-    return (what, zone, digest["rows"], digest["fingerprint"])
+    return f"{digest['rows']}-{digest['fingerprint']}"
 
 
-def _cv(spark: SparkSession, zone: str):
-    """Per-fold accuracies of both grids, computed once per data version in this process."""
-    ft = _features(spark, zone)
-    key = _data_key(spark, zone, ft, "cv")
+def _cv(spark: SparkSession, zone: str, ft: DataFrame):
+    """Per-fold accuracies of both grids, looked up in the registry by data and settings."""
     prep = tr.prepare(ft, SETUP)
     specs = tr.default_specs(SETUP.seed)
-    if key not in _DONE:
+
+    def search() -> list[tuple]:
         train = tr.cached(prep.train)
         try:
-            _DONE[key] = tr.cross_validate(train, specs, SETUP)
+            return tr.cross_validate(train, specs, SETUP)
         finally:
             train.unpersist()
-    return prep, specs, _DONE[key]
+
+    settings = f"{_content(ft)} {SETUP} {[(s.algorithm, s.grid, s.fixed) for s in specs]}"
+    key = hashlib.sha256(settings.encode()).hexdigest()[:24]
+    return prep, specs, registry(spark, zone).search_results(key, tr.CV_SCHEMA, search)
 
 
 def cv_results(spark: SparkSession, zone: str) -> DataFrame:
     """Per-fold validation accuracy of every setting in both grids."""
-    _, _, rows = _cv(spark, zone)
+    _, _, rows = _cv(spark, zone, _features(spark, zone))
     return spark.createDataFrame(rows, tr.CV_SCHEMA)
 
 
 def grid_search_cv(spark: SparkSession, zone: str) -> DataFrame:
     """Mean three-fold accuracy per setting; the chosen setting is refitted on all rows."""
-    prep, specs, rows = _cv(spark, zone)
+    prep, specs, rows = _cv(spark, zone, _features(spark, zone))
     summary = tr.grid_summary(spark, rows, specs)
     chosen = summary.collect()
     for spec in specs:
@@ -169,40 +164,33 @@ def registry(spark: SparkSession, zone: str) -> Registry:
     return Registry(spark, tables.shared_dir(spark, "registry", zone))
 
 
-def _train(spark: SparkSession, zone: str, ft: DataFrame):
-    """Run the training job, reusing a cross-validation of the same data done in this process."""
-    cv_rows = _DONE.get(_data_key(spark, zone, ft, "cv"))
-    out = train_job(
-        spark, ft, registry(spark, zone), experiment=EXPERIMENT, model_name=MODEL_NAME, cv_rows=cv_rows
+def _train(spark: SparkSession, zone: str):
+    """Run the training job; only a search of the same data and settings is looked up."""
+    ft = tables.materialized(_features(spark, zone), "features")
+    _, specs, cv_rows = _cv(spark, zone, ft)
+    return train_job(
+        spark, ft, registry(spark, zone), experiment=EXPERIMENT, model_name=MODEL_NAME, specs=specs, setup=SETUP,
+        cv_rows=cv_rows, about={"content": _content(ft)},
     )
-    _DONE[_data_key(spark, zone, ft, "cv")] = out.cv_rows
-    _DONE[_data_key(spark, zone, ft, "train")] = out
-    return out
 
 
 def train_and_select(spark: SparkSession, zone: str) -> DataFrame:
     """Tune both algorithms, save and record both, promote and reload the winner."""
-    return _train(spark, zone, _features(spark, zone)).results
+    return _train(spark, zone).results
 
 
 def reload_and_score(spark: SparkSession, zone: str) -> DataFrame:
-    """Reload the promoted model by name and stage and rescore its validation rows.
-
-    Uses the training done in this process on the same data if there is one (its in-memory
-    winner is still at hand), and trains otherwise.
-    """
-    ft = _features(spark, zone)
-    done = _DONE.get(_data_key(spark, zone, ft, "train"))
-    return (done or _train(spark, zone, ft)).reload
+    """Train, then reload the promoted model by name and stage and rescore its validation rows."""
+    return _train(spark, zone).reload
 
 
 def promoted_model(spark: SparkSession, zone: str):
-    """The Production model for this zone's data version, training one only if none exists."""
+    """The Production model and the feature table; trains if that model learned from other data."""
     reg = registry(spark, zone)
     ft = _features(spark, zone)
-    fp = profile.schema_fingerprint(ft).first()["fingerprint"]
-    if reg.reusable_run(EXPERIMENT, fp) is None or reg.stage_path(MODEL_NAME) is None:
-        _train(spark, zone, ft)
+    run = reg.staged_run(MODEL_NAME)
+    if run is None or run["params"].get("content") != _content(ft):
+        _train(spark, zone)
     return reg.load(MODEL_NAME), ft
 
 

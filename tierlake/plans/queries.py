@@ -68,18 +68,21 @@ def flatten_records(spark: SparkSession, zone: str) -> DataFrame:
     return shape.flatten_records(_landing(spark, zone, "price_records"), "info", ["price_id", "neigh_name"], ["year", "PerMeter"])
 
 
+def _quarantine(spark: SparkSession, zone: str, name: str) -> DataFrame:
+    """Format one source and read the table of dropped rows that lies beside the formatted one."""
+    root = tables.work_dir(spark, "formatted")
+    zones.format_source(spark, name, _landing(spark, zone, f"{name}_records"), root)
+    return readers.table_scan(spark, f"{root}/{name}_rejects")
+
+
 def income_rejects(spark: SparkSession, zone: str) -> DataFrame:
-    """Income rows formatting drops, with the reason; also written to a quarantine table."""
-    out = tables.work_dir(spark, "income_rejects")
-    sinks.overwrite_sink(panel.income_rejects(_landing(spark, zone, "income_records")), out)
-    return readers.table_scan(spark, out)
+    """Income rows formatting drops, with the reason, from the quarantine table."""
+    return _quarantine(spark, zone, "income")
 
 
 def price_rejects(spark: SparkSession, zone: str) -> DataFrame:
-    """Price lines and records formatting drops, with the reason; written to quarantine."""
-    out = tables.work_dir(spark, "price_rejects")
-    sinks.overwrite_sink(panel.price_rejects(_landing(spark, zone, "price_records")), out)
-    return readers.table_scan(spark, out)
+    """Price lines and records formatting drops, with the reason, from the quarantine table."""
+    return _quarantine(spark, zone, "price")
 
 
 def _format_one(spark: SparkSession, zone: str, name: str) -> DataFrame:
@@ -391,7 +394,7 @@ def confusion_matrix(spark: SparkSession, zone: str) -> DataFrame:
 def run_table(spark: SparkSession, zone: str) -> DataFrame:
     """Run-history rows with recomputed metrics, appended to a run table."""
     rows = runs.run_table(_landing(spark, zone, "scored_rows"), _landing(spark, zone, "model_runs"), TIERS)
-    out = tables.work_dir(spark, "run_history")
+    out = tables.shared_dir(spark, "run_history", zone)
     sinks.overwrite_sink(rows, out, mode="append")
     return rows
 

@@ -40,9 +40,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def shared_dir(spark: SparkSession, purpose: str, zone_dir: str) -> str:
-    """A folder path shared by every run over the same landing zone (model registry, runs)."""
+    """A folder path shared by every session over the same landing zone (model registry, runs).
+
+    Spark gives each session a checkpoint folder of its own inside the configured one; what must
+    outlive the session lies beside those.
+    """
+    root = checkpoint_root(spark)
+    stable = spark.conf.get("spark.checkpoint.dir", None) or root.rsplit("/", 1)[0]
     tag = hashlib.sha256(zone_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tierlake/{purpose}/{tag}"
+    return f"{stable.rstrip('/')}/tierlake/{purpose}/{tag}"
 
 
 def materialized(df: DataFrame, purpose: str) -> DataFrame:

@@ -53,6 +53,9 @@ def overwrite_sink(
     table root even for partitioned tables.  Any format other than ``delta`` is written through
     Spark's file sources; ``delta`` is passed through for sessions that have it installed.
     """
+    if partition_by:
+        # Rows of one folder meet in few tasks, so there are few files; large folders are split by size.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
