@@ -44,7 +44,7 @@ def _measures(text: Column, tokens: Column, lines: Column, again: Column) -> dic
     }
 
 
-def describe(docs: DataFrame, text_col: str = "text", buckets: int = 1 << 16) -> DataFrame:
+def describe(docs: DataFrame, text_col: str = "text", buckets: int = 1 << 14) -> DataFrame:
     """Other columns as ``row``, the heuristics' ``votes`` (1 good, 0 bad, -1 none) and ``features``.
 
     A word's shape has one letter for a run of small letters, capitals or digits, and keeps other
@@ -65,9 +65,9 @@ def describe(docs: DataFrame, text_col: str = "text", buckets: int = 1 << 16) ->
     usual = reduce(and_, [F.col(name) <= most for name, (most, _) in HEURISTICS.items()], long)
     votes.append(F.when(usual, 1).otherwise(-1))
     terms = F.concat("shapes", F.array_repeat(F.lit("="), F.col("again")), F.array_repeat(F.lit("~"), NEUTRAL))
-    ready = measured.select("row", F.array(*votes).alias("votes"), terms.alias("terms"))
+    ready = measured.select("row", (~long).alias("short"), F.array(*votes).alias("votes"), terms.alias("terms"))
     counted = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts").transform(ready)
-    return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted).select("row", "votes", "features")
+    return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted).select("row", "short", "votes", "features")
 
 
 def trust_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -87,8 +87,9 @@ def trust_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     return good
 
 
-def score_quality(docs: DataFrame, text_col: str = "text", train_rows: int = TRAIN_ROWS, least: float = 0.5, seed: int = 1) -> DataFrame:
-    """Every row of ``docs`` without its text, with ``score`` (0 to 1) and ``kept`` (score >= ``least``).
+def score_quality(docs: DataFrame, text_col: str = "text", train_rows: int = TRAIN_ROWS, least: float = 0.2, seed: int = 1) -> DataFrame:
+    """Every row of ``docs`` without its text, with ``score`` (0 to 1) and ``kept`` (score >= ``least``,
+    which is low: only what is rather surely bad goes).
 
     The vote counts cover all documents.  The linear model is fitted on about ``train_rows`` of
     them, chosen by a hash.  Texts under 20 words, null and blank ones among them, say too little to
@@ -116,4 +117,4 @@ def score_quality(docs: DataFrame, text_col: str = "text", train_rows: int = TRA
         scored = model.transform(known)
         score = vector_to_array("probability")[1]
     scored = scored.withColumn("score", score)
-    return scored.select(*names, "score", (F.col("score") >= least).alias("kept"))
+    return scored.select(*names, "score", (F.col("short") | (F.col("score") >= least)).alias("kept"))

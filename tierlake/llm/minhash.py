@@ -68,8 +68,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, registers = [None] * len(sizes), [None] * len(sizes)
             starts = np.cumsum([0, *sizes])[full]
             # Parts of bounded size; a long text can be a part of its own.
-            cuts = np.flatnonzero(np.diff(starts // 300_000, prepend=-1)) if len(full) else []
-            for a, b in zip(cuts, [*cuts[1:], len(full)], strict=True):
+            cuts = [*np.flatnonzero(np.diff(starts // 300_000, prepend=-1)), len(full)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
                 end = starts[b] if b < len(full) else len(values)
                 found = set_registers(values[starts[a] : end], starts[a:b] - starts[a])
                 bands = found.reshape(len(found), BANDS, ROWS).astype(np.uint64)
