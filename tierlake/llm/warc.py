@@ -71,6 +71,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     html = F.coalesce(F.col("html"), F.lit(""))
     source = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("bigint").alias("size"))
     shared = source.where(F.col("size") >= MIN_SHARED).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = materialise(shared, "shared-payloads")  # its size is then known, and a small table spares the pages a shuffle
     low, high, n = pages.agg(F.min("page_id"), F.max("page_id"), F.count("*")).first()
     shards = max(1, -(-n // shard_rows))
     if low is None:
