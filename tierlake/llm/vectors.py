@@ -117,9 +117,10 @@ def _exact(threshold: float):
                 x, keys = np.frombuffer(b"".join(units[a:b])).reshape(b - a, -1), np.array(bands[a:b])
                 met = (x @ x.T >= threshold) & _across(side[a:b])
                 i, j = np.nonzero(met)
-                # A pair counts in the first bucket it shares.
-                new = ~(keys[i, : band[a]] == keys[j, : band[a]]).any(1) if band[a] else np.ones(len(i), bool)
-                links[a:b] = np.bincount(i[new], copies[a:b][j[new]], b - a)
+                for k in range(band[a]):  # a pair counts in the first bucket it shares
+                    new = keys[i, k] != keys[j, k]
+                    i, j = i[new], j[new]
+                links[a:b] = np.bincount(i, copies[a:b][j], b - a)
                 first[a:b] = node[a:b][cluster(b - a, lambda k, others, met=met: met[k, others])]
             yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(first), pa.array(links)], ["a", "b", "links"])
 
