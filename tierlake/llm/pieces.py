@@ -12,7 +12,7 @@ import gc
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 SPACE = "▁"
 LETTERS = "A-Za-zÀ-ɏ"
 MEMORY = 200_000
+NEIGHBOURS = 1_000
 
 
 class Recent(dict):
@@ -51,15 +52,29 @@ class Recent(dict):
         return found
 
 
+def merge(text: str, scores: dict[str, float]) -> list[str]:
+    """Merge neighbours, best score first and leftmost among equals; for one or two tokens."""
+    parts = list(text)
+    while pairs := [(scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in scores]:
+        i = -max(pairs)[1]
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return parts
+
+
 class Neighbours(dict):
-    """Whether a token stays apart from the one before it when the text of both is merged."""
+    """Whether a token stays apart from the one before it when the text of both is merged.
+
+    Knows the scores, not the coder: an automaton that led back to its owner would never be freed.
+    """
 
-    def __init__(self, token: str, merged: Callable[[str], list[str]]):
+    def __init__(self, token: str, scores: dict[str, float]):
         super().__init__()
-        self.token, self.merged = token, merged
+        self.token, self.scores = token, scores
 
     def __missing__(self, before: str) -> bool:
-        known = self[before] = self.merged(before + self.token) == [before, self.token]
+        if len(self) >= NEIGHBOURS:
+            self.clear()
+        known = self[before] = merge(before + self.token, self.scores) == [before, self.token]
         return known
 
 
@@ -77,7 +92,7 @@ class PieceCoder(Recent):
         plain = [i for i in range(len(self.pieces)) if not (library.is_control(i) or library.is_byte(i) or library.is_unknown(i))]
         self.ids = {self.pieces[i]: i for i in plain}
         self.texts = {piece: str(i) for piece, i in self.ids.items()}
-        self.scores = {self.pieces[i]: library.get_score(i) for i in plain}
+        scores = {self.pieces[i]: library.get_score(i) for i in plain}
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in range(len(self.pieces)) if library.is_byte(i)}
         self.values = {i: value for value, i in self.bytes.items()}
         self.units = re.compile(f"{SPACE}*(?:[{LETTERS}]+|[^{LETTERS}{SPACE}\n]+)|{SPACE}+|\n")
@@ -86,18 +101,10 @@ class PieceCoder(Recent):
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             # Single characters are what is left where no longer piece fits; some pieces never come out of merging.
-            if len(piece) > 1 and self._merged(piece) == [piece]:
-                self.automaton.add_word(piece, (piece, len(piece), Neighbours(piece, self._merged)))
+            if len(piece) > 1 and merge(piece, scores) == [piece]:
+                self.automaton.add_word(piece, (piece, len(piece), Neighbours(piece, scores)))
         self.automaton.make_automaton()
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge neighbours, best score first and leftmost among equals; for one or two tokens."""
-        parts = list(text)
-        while pairs := [(self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in self.scores]:
-            i = -max(pairs)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
     def split(self, unit: str) -> list[str]:
         """Tokens of one unit; characters that no piece has are tokens of their own."""
         last, found = list(unit), -1  # the token that ends each prefix
