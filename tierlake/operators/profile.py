@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -51,11 +50,6 @@ def schema_fingerprint(df: DataFrame) -> DataFrame:
     return df.agg(F.substring(F.sha2(text, 256), 1, 16).alias("fingerprint"))
 
 
-def schema_fingerprint_of(rows: int, schema_text: str) -> str:
-    """The same fingerprint from a known row count and schema text."""
-    return hashlib.sha256(f"{rows}|{schema_text}".encode()).hexdigest()[:16]
-
-
 def content_fingerprint(df: DataFrame) -> DataFrame:
     """Row count and a 16-hex-digit digest of the schema and every row's values.
 
