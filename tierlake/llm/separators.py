@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tierlake.llm.storage import filesystem, materialise
+from tierlake.llm.storage import filesystem, materialise, spread_work
 from tierlake.llm.tokens import Encoder, read_ranks
 from tierlake.plans.tables import work_dir
 
@@ -77,8 +77,8 @@ def scan_token_files(spark: SparkSession, folder: str, names: DataFrame, separat
                 ends = start + np.flatnonzero(ids == separator)
                 yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([start]), pa.array([ends.tolist()], pa.list_(pa.int64()))], ["file", "block", "ends"])
 
-    blocks = names.select("file").distinct().mapInArrow(split, "file string, block bigint").repartition("file", "block")
-    found = blocks.mapInArrow(search, "file string, block bigint, ends array<bigint>")
+    blocks = names.select("file").distinct().mapInArrow(split, "file string, block bigint")
+    found = spread_work(blocks, "file", "block").mapInArrow(search, "file string, block bigint, ends array<bigint>")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(
         "file", "ends",

@@ -19,6 +19,14 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal few small rows that each stand for much work, such as file names, over many tasks.
+
+    The number of tasks is stated, since adaptive execution goes by bytes and would use one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """The Arrow file system of a folder and the folder's path in it; works in tasks too."""
     if "://" not in uri and ":/" in uri:  # Hadoop writes file:/folder

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm.storage import filesystem, materialise
+from tierlake.llm.storage import filesystem, materialise, spread_work
 from tierlake.plans.tables import work_dir
 
 FILE_BYTES = 64 << 20
@@ -166,7 +166,7 @@ def read_archive(spark: SparkSession, folder: str, manifest: DataFrame, with_htm
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, fields)
 
-    return manifest.select("name").repartition("name").mapInArrow(read, schema)
+    return spread_work(manifest.select("name"), "name").mapInArrow(read, schema)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
