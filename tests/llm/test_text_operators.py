@@ -46,6 +46,16 @@ def test_weak_parts_count_only_together(spark):
     assert sorted(kinds) == [(1, "identifier,secret,endpoint"), (2, ""), (3, ""), (4, ""), (5, "identifier,secret"), (5, "identifier,secret")]
 
 
+def test_weak_parts_are_linked_at_every_position_and_length(spark):
+    # Made-up keys and mail addresses; the gap between the two parts is 190 or 201 characters.
+    key, long_key = "Zx9" + "aB3dE6gH" * 4, "Zx9" + "aB3dE6gH" * 80
+    user, long_user = "ann@example.org", "ann" * 150 + "@example.org"
+    pairs = [(user, key), (long_user, key), (key, user), (long_key, user), (long_user, long_key)]
+    rows = [(gap, ". " * (at // 2) + first + " " * gap + second) for first, second in pairs for at in range(0, 220, 10) for gap in (190, 201)]
+    found = credentials.find_secrets(spark.createDataFrame(rows, "gap int, text string")).select("gap", F.size("all_spans").alias("n"))
+    assert collections.Counter((r.gap, r.n) for r in found.collect()) == {(190, 2): len(rows) // 2, (201, 0): len(rows) // 2}
+
+
 def test_redaction_replaces_every_span(spark):
     # An invented password.
     docs = spark.createDataFrame([("a é password=abcdefghijkl z", "a é password=abcdefghijkl z"), ("plain", "plain")], "text string, copy string")

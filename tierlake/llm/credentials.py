@@ -57,15 +57,16 @@ def _listed(spans: Column) -> Column:
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """Weak spans with their complement in reach, per text digest.
 
-    An interval join without pairs: positions are dealt to cells as wide as the scope, each span
-    asks its own and the two neighbouring cells, and semi-joins keep it if any partner is near.
+    An interval join without pairs: positions are dealt to cells as wide as the scope.  A span lies
+    in every cell it covers and asks every cell its reach covers, so that two spans in reach share a
+    cell however long they are.  Semi-joins then keep a span if any partner is near.
     """
     each = parts.select("digest", F.explode("parts").alias("part")).select("digest", "part.*")
-    each = each.withColumn("cell", F.floor(F.col("start") / scope))
+    cells = lambda first, last: F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
 
     def near(asked: DataFrame, partners: DataFrame) -> DataFrame:
-        p = partners.select(F.col("digest").alias("_digest"), F.col("cell").alias("_cell"), F.col("start").alias("_start"), F.col("end").alias("_end"))
-        spread = asked.withColumn("_near", F.explode(F.array(*[F.col("cell") + k for k in (-1, 0, 1)])))
+        p = partners.select(F.col("digest").alias("_digest"), F.col("start").alias("_start"), F.col("end").alias("_end"), cells(F.col("start"), F.col("end")).alias("_cell"))
+        spread = asked.withColumn("_near", cells(F.col("start") - scope, F.col("end") + scope))
         reach = (F.col("_start") - F.col("end") <= scope) & (F.col("start") - F.col("_end") <= scope)
         met = spread.join(p, (F.col("digest") == F.col("_digest")) & (F.col("_near") == F.col("_cell")) & reach, "left_semi")
         return met.drop("_near").distinct()
