@@ -133,6 +133,18 @@ def test_quality_counts_match_python(odd_documents):
     assert {r.doc_id for r in judged if r.kept} == {1, 2, 3}
 
 
+def test_small_and_mostly_bad_sources_are_judged(spark):
+    # Made-up texts: plain ones, and junk with a symbol in every word.
+    plain = lambda i: " ".join(f"word{i}x{k}" for k in range(60))
+    junk = lambda i: " ".join(f"#w{i}x{k}$" for k in range(60))
+    rows = [(f"good{i}", plain(i), "en", "large") for i in range(40)]
+    rows += [("one", junk(100), "en", "single"), ("two", junk(101), "de", "single"), ("none", junk(102), None, None)]
+    rows += [(f"bad{i}", junk(i), "en", "spam") for i in range(9)] + [("saved", plain(200), "en", "spam")]
+    judged = rules.judge_quality(spark.createDataFrame(rows, "name string, text string, lang string, source string")).collect()
+    assert len(judged) == len(rows) and {r.name for r in judged if r.kept} == {"saved", *(f"good{i}" for i in range(40))}
+    assert all(r.broken == ["symbol_share"] for r in judged if not r.kept)
+
+
 def test_shards_are_even_stable_and_complete(spark):
     names = [f"s{i}" for i in range(10)]
     table = shards.fill_table(names, 10_007)

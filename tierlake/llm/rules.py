@@ -2,7 +2,8 @@
 
 Each document gets counts of words, symbols, repeated lines and repeated word runs.  Mergeable
 quantile sketches of the shares in each (language, source) group then give the group's limits, so
-that a source with an unusual but regular style is judged by its own habits.
+that a source with an unusual but regular style is judged by its own habits.  The limits of the
+language and of all documents bound them, so that a source that is small or mostly junk is judged too.
 """
 
 from __future__ import annotations
@@ -77,19 +78,35 @@ def judge_quality(docs: DataFrame, text_col: str = "text", groups: tuple[str, ..
     A document fails the base rules with under 50 words or more than half of them in repeated
     windows.  It also fails where a share lies above its group's upper quartile by more than
     ``spread`` times the distance between the quartiles, and by more than a fixed least room, so
-    that a group without junk loses nothing.  Null group values form a group of their own.
+    that a group without junk loses nothing.  No limit lies more than another such room above the
+    limits of the wider groups: all documents, and those equal in the first of ``groups``.  These
+    count from the median, with twice its distance to the lower quartile, and so hold until half of
+    the documents are junk.  Null group values form a group of their own.
     """
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
     counted = materialise(count_quality(docs, text_col), "quality-counts").withColumns({
         "symbol_share": share("n_symbols", "word_chars"), "dup_line_share": share("n_dup_lines", "n_lines"),
         "repeat_share": share("n_repeat_words", "n_words"), "shout_share": share("n_shout", "word_chars"),
     })
-    quartiles = counted.groupBy(*groups).agg(
-        *[F.percentile_approx(s, [0.25, 0.75], accuracy).alias(f"_{s}") for s in SHARES]
-    )
-    limits = quartiles.select(
-        *[F.col(g).alias(f"_{g}") for g in groups],
-        *[(F.col(f"_{s}")[1] + F.greatest(spread * (F.col(f"_{s}")[1] - F.col(f"_{s}")[0]), F.lit(room))).alias(f"_max_{s}") for s, room in SHARES.items()],
+    def limits_of(keys: tuple[str, ...], whole: bool) -> DataFrame:
+        """One row per group with its limits; a wider group's leave one more room."""
+        low, middle, high = [lambda s, i=i: F.col(f"_{s}")[i] for i in range(3)]
+        own = lambda s, room: high(s) + F.greatest(spread * (high(s) - low(s)), F.lit(room))
+        wide = lambda s, room: middle(s) + F.greatest(2 * spread * (middle(s) - low(s)), F.lit(room)) + room
+        quartiles = counted.groupBy(*keys).agg(*[F.percentile_approx(s, [0.25, 0.5, 0.75], accuracy).alias(f"_{s}") for s in SHARES])
+        return quartiles.select(
+            *[F.col(g).alias(f"_{g}") for g in keys],
+            *[(own if whole else wide)(s, room).alias(f"_max{len(keys) if not whole else ''}_{s}") for s, room in SHARES.items()],
+        )
+
+    limits = limits_of(groups, True)
+    for n in range(len(groups)):
+        wider = limits_of(groups[:n], False).withColumnsRenamed({f"_{g}": f"_wide_{g}" for g in groups[:n]})
+        met = [F.col(f"_{g}").eqNullSafe(F.col(f"_wide_{g}")) for g in groups[:n]]
+        limits = limits.join(wider, met, "left") if n else limits.crossJoin(wider)
+    limits = limits.select(
+        *[f"_{g}" for g in groups],
+        *[F.least(f"_max_{s}", *[f"_max{n}_{s}" for n in range(len(groups))]).alias(f"_max_{s}") for s in SHARES],
     )
     same_group = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
