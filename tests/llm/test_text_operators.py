@@ -133,6 +133,13 @@ def test_quality_counts_match_python(odd_documents):
     assert {r.doc_id for r in judged if r.kept} == {1, 2, 3}
 
 
+def test_only_equal_hashes_count_as_repeated(spark):
+    # Made-up hashes, some of which differ in their lowest bits only.
+    rows = [([16, 17, 16, -1, 18, -1, -2, 17 + (1 << 40)],), ([1, 2, 3],), ([],), ([5, 5, 4, 5],)]
+    found = rules._repeated_places(spark.createDataFrame(rows, "hashes array<bigint>")).collect()
+    assert {tuple(r.hashes): r.starts for r in found} == dict(zip([tuple(h) for h, in rows], [[0, 2, 3, 5], [], [], [0, 1, 3]], strict=True))
+
+
 def test_small_and_mostly_bad_sources_are_judged(spark):
     # Made-up texts: plain ones, and junk with a symbol in every word.
     plain = lambda i: " ".join(f"word{i}x{k}" for k in range(60))

@@ -8,6 +8,8 @@ language and of all documents bound them, so that a source that is small or most
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,27 @@ SHARES = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.3, "sho
 MIN_WORDS = 50
 
 
-def _repeated_words(tokens: Column, hashes: Column) -> tuple[Column, Column]:
-    """Sorted (window hash, position) numbers, and the mask of the position's bits."""
-    mask = (F.pow(F.lit(2), F.length(F.bin(F.size(tokens)))).cast("bigint") - 1)
-    placed = F.transform(hashes, lambda h, i: h.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("bigint")))
-    return F.sort_array(placed), mask
+def _repeated_places(hashed: DataFrame) -> DataFrame:
+    """``hashed`` with ``starts``: places in order of those ``hashes`` that occur at least twice.
+
+    A sort of plain numbers, the hash's high bits with the place in the low ones, finds the few
+    places that can have an equal.  Only these are sorted again with all 64 bits of their hashes.
+    """
+    mask = F.pow(F.lit(2), F.length(F.bin(F.size("hashes")))).cast("bigint") - 1
+    high = lambda number: F.bitwise_not(F.col("_mask")).bitwiseAND(number)
+
+    def paired(ordered: str, key: Callable[[Column], Column]) -> Column:
+        same = lambda x, y: F.coalesce(key(x) == key(y), F.lit(False))
+        return F.filter(ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1)))
+
+    packed = hashed.withColumn("_mask", mask).withColumn(
+        "_packed", F.sort_array(F.transform("hashes", lambda h, i: high(h).bitwiseOR(i.cast("bigint")))),
+    )
+    place = lambda x: x.bitwiseAND(F.col("_mask")).cast("int")
+    exact = F.transform(paired("_packed", high), lambda x: F.struct(F.get("hashes", place(x)).alias("hash"), place(x).alias("at")))
+    found = packed.withColumn("_exact", F.sort_array(exact))
+    starts = F.sort_array(F.transform(paired("_exact", lambda x: x["hash"]), lambda x: x["at"].cast("bigint")))
+    return found.withColumn("starts", starts).drop("_mask", "_packed", "_exact")
 
 
 def count_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -52,24 +70,19 @@ def count_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     hashes = F.when(
         F.size("words") > 2, F.transform(F.sequence(F.lit(0), F.size("words") - 3), window),
     ).otherwise(F.array().cast("array<bigint>"))
-    placed, mask = _repeated_words(F.col("words"), hashes)
     c = b.select(
         "row", "word_chars", "n_symbols", "n_shout",
         F.size("words").cast("bigint").alias("n_words"), F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        placed.alias("placed"), mask.alias("mask"),
+        hashes.alias("hashes"),
     )
-    high = lambda number: F.bitwise_not(F.col("mask")).bitwiseAND(number)
-    same = lambda x, y: F.coalesce(high(x) == high(y), F.lit(False))
-    twice = F.filter("placed", lambda x, i: same(x, F.get("placed", i - 1)) | same(x, F.get("placed", i + 1)))
-    starts = F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.col("mask"))))
     begin = F.struct(F.lit(-3).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("sum"))
     covered = F.aggregate(
-        starts, begin,
+        "starts", begin,
         lambda done, at: F.struct(at.alias("last"), (done["sum"] + F.least(F.lit(3).cast("bigint"), at - done["last"])).alias("sum")),
         lambda done: done["sum"],
     )
-    return c.select(*[F.col("row")[x].alias(x) for x in kept], *COUNTS[:-1], covered.alias("n_repeat_words"), "n_lines", "n_shout")
+    return _repeated_places(c).select(*[F.col("row")[x].alias(x) for x in kept], *COUNTS[:-1], covered.alias("n_repeat_words"), "n_lines", "n_shout")
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("lang", "source"), spread: float = 3.0, accuracy: int = 1000) -> DataFrame:
