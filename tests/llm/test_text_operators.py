@@ -173,3 +173,20 @@ def test_classifier_on_held_out_labels(spark, zone, odd_documents):
     odd = classifier.score_quality(odd_documents).collect()
     assert len(odd) == odd_documents.count() and all(r.kept for r in odd if r.doc_id in (4, 5, 6, None))
     assert classifier.score_quality(odd_documents.limit(0)).count() == 0
+
+
+def test_learned_accuracies_decide_between_votes():
+    # Made-up counts.  Order: symbols, capitals, shouts, repeats, same_words, same_lines.
+    patterns = {
+        (1, 1, 1, 1, 1, 1): 900, (0, 1, 1, 1, 1, 1): 60, (1, 0, 0, 1, 1, 1): 40, (1, 1, 1, 0, 0, 1): 30,
+        (1, 1, 1, 1, 1, 0): 20, (1, 1, 1, 0, -1, 1): 5, (-1, -1, -1, -1, -1, -1): 9,
+    }
+    good = classifier.trust_votes(np.array(list(patterns)), np.array(list(patterns.values()), float))
+    assert [round(p) if abs(p - 0.5) > 0.1 else None for p in good] == [1, 0, 0, 0, 1, 0, None]
+
+
+def test_votes_can_contradict_each_other(spark):
+    # A made-up text with repeated short lines among many different words.
+    text = "\n".join([" ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}word" for i in range(100)), *["see below"] * 3])
+    votes = classifier.describe(spark.createDataFrame([(text,)], "text string")).first().votes
+    assert dict(zip(classifier.HEURISTICS, votes, strict=True)) == dict.fromkeys(classifier.HEURISTICS, 1) | {"same_lines": 0}

@@ -1,16 +1,14 @@
 """A quality classifier that needs no hand-made labels.
 
-Simple heuristics vote on each document or abstain, each for one kind of junk, one for text that has none.  How often they agree tells how
-far each can be trusted: expectation-maximisation over the counts of vote patterns gives every
-pattern its probability of being good.  These weak labels train a linear model over hashed word
+Simple heuristics each call a document good or bad by their own measure, or abstain.  Those that look
+for the same kind of junk can contradict each other, and how often they agree tells how far each can
+be trusted: expectation-maximisation over the counts of vote patterns gives every pattern its
+probability of being good.  These weak labels train a linear model over hashed word
 shapes, which then scores every document, also those no heuristic has a view on.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -27,6 +25,9 @@ HEURISTICS = {
     "symbols": (0.005, 0.04), "capitals": (0.1, 0.3), "shouts": (0.002, 0.02),
     "repeats": (0.02, 0.2), "same_words": (0.7, 0.9), "same_lines": (0.05, 0.3),
 }
+#: Heuristics that look for the same kind of junk.  Only these can outvote each other: that a text
+#: doesn't repeat itself says nothing about its symbols.
+KINDS = (("symbols",), ("capitals", "shouts"), ("repeats", "same_words", "same_lines"))
 TRAIN_ROWS = 20_000
 MIN_WORDS = 20
 NEUTRAL = 30
@@ -61,9 +62,10 @@ def describe(docs: DataFrame, text_col: str = "text", buckets: int = 1 << 14) ->
     measures = _measures(F.col("text"), F.col("words"), F.col("lines"), F.col("again"))
     measured = split.select("row", "words", "shapes", "again", *[m.alias(name) for name, m in measures.items()])
     long = F.size("words") >= MIN_WORDS
-    votes = [F.when(long & (F.col(name) >= bad), 0).otherwise(-1) for name, (_, bad) in HEURISTICS.items()]
-    usual = reduce(and_, [F.col(name) <= most for name, (most, _) in HEURISTICS.items()], long)
-    votes.append(F.when(usual, 1).otherwise(-1))
+    votes = [
+        F.when(long & (F.col(name) >= bad), 0).when(long & (F.col(name) <= most), 1).otherwise(-1)
+        for name, (most, bad) in HEURISTICS.items()
+    ]
     terms = F.concat("shapes", F.array_repeat(F.lit("="), F.col("again")), F.array_repeat(F.lit("~"), NEUTRAL))
     ready = measured.select("row", (~long).alias("short"), F.array(*votes).alias("votes"), terms.alias("terms"))
     counted = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts").transform(ready)
@@ -74,17 +76,22 @@ def trust_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     """Probability of being good for each vote pattern, by expectation-maximisation.
 
     Each heuristic has an accuracy, the chance that its vote is right, which starts at 0.9 and is
-    learned from where it agrees with others.  Good and bad count as equally likely beforehand:
-    the shares of the two must not outvote a heuristic that alone sees one kind of junk.
+    learned from where it agrees with others of its kind of junk.  A text is as good as its worst
+    kind.  Good and bad count as equally likely beforehand: the shares of the two must not outvote a
+    heuristic that alone sees one kind of junk.
     """
-    right = np.full(patterns.shape[1], 0.9)
-    for _ in range(rounds):
-        weight = np.log(right / (1 - right))
-        good = 1 / (1 + np.exp(-((patterns == 1) @ weight - (patterns == 0) @ weight)))
-        agreed = np.where(patterns == 1, good[:, None], 1 - good[:, None]) * (patterns >= 0)
-        votes = (counts[:, None] * (patterns >= 0)).sum(0)
-        right = np.clip(((counts[:, None] * agreed).sum(0) + 9) / (votes + 10), 0.55, 0.99)
-    return good
+    names, kinds = list(HEURISTICS), []
+    for kind in KINDS:
+        votes = patterns[:, [names.index(name) for name in kind]]
+        right = np.full(len(kind), 0.9)
+        for _ in range(rounds):
+            weight = np.log(right / (1 - right))
+            good = 1 / (1 + np.exp(-((votes == 1) @ weight - (votes == 0) @ weight)))
+            agreed = np.where(votes == 1, good[:, None], 1 - good[:, None]) * (votes >= 0)
+            cast = (counts[:, None] * (votes >= 0)).sum(0)
+            right = np.clip(((counts[:, None] * agreed).sum(0) + 9) / (cast + 10), 0.55, 0.999)
+        kinds.append(good)
+    return np.min(kinds, axis=0)
 
 
 def score_quality(docs: DataFrame, text_col: str = "text", train_rows: int = TRAIN_ROWS, least: float = 0.2, seed: int = 1) -> DataFrame:
@@ -97,7 +104,7 @@ def score_quality(docs: DataFrame, text_col: str = "text", train_rows: int = TRA
     that kind's.  Columns named ``score`` or ``kept`` are replaced.
     """
     known = materialise(describe(docs, text_col), "quality-features")
-    found = known.groupBy("votes").count().collect()  # at most 2 to the number of heuristics
+    found = known.groupBy("votes").count().collect()  # at most 3 to the number of heuristics
     names = [F.col("row")[f.name].alias(f.name) for f in known.schema["row"].dataType]
     if not found:
         return known.select(*names, F.lit(None).cast("double").alias("score"), F.lit(None).cast("boolean").alias("kept"))
