@@ -190,3 +190,13 @@ def test_votes_can_contradict_each_other(spark):
     text = "\n".join([" ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}word" for i in range(100)), *["see below"] * 3])
     votes = classifier.describe(spark.createDataFrame([(text,)], "text string")).first().votes
     assert dict(zip(classifier.HEURISTICS, votes, strict=True)) == dict.fromkeys(classifier.HEURISTICS, 1) | {"same_lines": 0}
+
+
+def test_repeated_ordinary_lines_are_rejected(spark):
+    # Made-up texts of small letters only: each word once, or one line again and again.
+    word = lambda n: "".join(chr(97 + n // 26**k % 26) for k in range(4))
+    line = lambda n: " ".join(word(n * 12 + k) for k in range(12))
+    rows = [(True, "\n".join(line(i * 20 + k) for k in range(20))) for i in range(200)]
+    rows += [(False, "\n".join([line(i)] * 20)) for i in range(30)]
+    scored = classifier.score_quality(spark.createDataFrame(rows, "good boolean, text string")).collect()
+    assert len(scored) == len(rows) and all(r.kept == r.good for r in scored)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.rules import BLANKS, SYMBOLS
 from tierlake.llm.storage import materialise
-from tierlake.llm.wording import UPPER, words
+from tierlake.llm.wording import UPPER, window_hashes, words
 
 #: Measure, the value up to which it is usual, and the value from which it speaks for bad.
 HEURISTICS = {
@@ -49,7 +49,8 @@ def describe(docs: DataFrame, text_col: str = "text", buckets: int = 1 << 14) ->
     """Other columns as ``row``, the heuristics' ``votes`` (1 good, 0 bad, -1 none) and ``features``.
 
     A word's shape has one letter for a run of small letters, capitals or digits, and keeps other
-    characters; a word equal to the one before it has a shape of its own.  Some neutral terms are
+    characters; a word equal to the one before it has a shape of its own.  Repeated lines and repeated
+    runs of three words add terms, since their shapes are those of any prose.  Some neutral terms are
     added to every text, so that a few words can't decide alone.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, *ADDED)]
@@ -60,13 +61,17 @@ def describe(docs: DataFrame, text_col: str = "text", buckets: int = 1 << 14) ->
         F.filter(F.split("text", "\n"), lambda line: line != "").alias("lines"),
     ).withColumn("again", F.size(F.filter("words", lambda word, i: F.coalesce(word == F.get("words", i - 1), F.lit(False)))))
     measures = _measures(F.col("text"), F.col("words"), F.col("lines"), F.col("again"))
-    measured = split.select("row", "words", "shapes", "again", *[m.alias(name) for name, m in measures.items()])
+    copies = lambda parts: F.size(parts) - F.size(F.array_distinct(parts))
+    runs = split.withColumns({"runs": window_hashes(F.col("words"), 3), "same": copies("lines")})
+    measured = runs.select("row", "words", "shapes", "again", "same", copies("runs").alias("phrases"), *[m.alias(name) for name, m in measures.items()])
     long = F.size("words") >= MIN_WORDS
     votes = [
         F.when(long & (F.col(name) >= bad), 0).when(long & (F.col(name) <= most), 1).otherwise(-1)
         for name, (most, bad) in HEURISTICS.items()
     ]
-    terms = F.concat("shapes", F.array_repeat(F.lit("="), F.col("again")), F.array_repeat(F.lit("~"), NEUTRAL))
+    # The blank keeps the names of the last two apart from every word.
+    added = {"=": F.col("again"), "~": F.lit(NEUTRAL), "same line": F.col("same"), "same phrase": F.col("phrases")}
+    terms = F.concat("shapes", *[F.array_repeat(F.lit(term), times) for term, times in added.items()])
     ready = measured.select("row", (~long).alias("short"), F.array(*votes).alias("votes"), terms.alias("terms"))
     counted = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts").transform(ready)
     return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted).select("row", "short", "votes", "features")
