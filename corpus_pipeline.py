@@ -33,7 +33,7 @@ def keep_regular_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: five-word runs, similarity 0.8 or more."""
-    chosen = minhash.group_near_copies(docs).where("kept").select(F.col("row_key").alias("_key")).distinct()
+    chosen = minhash.group_near_copies(docs).select(F.col("first_key").alias("_key")).distinct()
     keyed = docs.withColumn("_key", minhash.row_key("doc_id", "text"))
     return keyed.join(chosen, "_key").dropDuplicates(["_key"]).select(*docs.columns)
 

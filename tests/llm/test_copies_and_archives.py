@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from tierlake.llm import minhash, vectors, warc
 from tierlake.plans.tables import work_dir
 
@@ -54,6 +55,14 @@ def test_near_copies_of_odd_rows(odd_documents):
     assert minhash.group_near_copies(odd_documents.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_near_copies_without_own_ids(spark):
+    # Made-up near copies: without ids, with the same id, and with one id among missing ones.
+    text = lambda name, i: " ".join(f"{name}{k}" for k in range(100)) + f" end{i}"
+    rows = [(None, text("a", i)) for i in range(4)] + [(7, text("b", i)) for i in range(4)] + [(None, text("c", 0)), (7, text("c", 1)), (9, text("c", 2))]
+    left = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in left) == [("a", None), ("b", 7), ("c", 7)]
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 24))

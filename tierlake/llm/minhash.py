@@ -140,13 +140,15 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``id_col``, ``row_key``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
+    """``id_col``, ``row_key``, ``n_shingles``, ``component_id``, ``kept`` and ``first_key`` for every row.
 
     Documents are linked if their sets of ``width``-word runs have a Jaccard similarity of at least
     ``threshold`` (in whole percent); components follow links.  ``component_id`` is the smallest id
     of the component and ``kept`` marks it.  Null and blank texts have an empty set and are linked
     with nothing.  Rows with the same set are one node, so a million copies cost no more than
     one.  Rows without an id take part, and count as kept only if no row of their component has one.
+    ``first_key`` is the ``row_key`` of a single row of the component, also where ids are missing or
+    repeated: the one with the smallest id, and of these the one with the smallest key.
     """
     source = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     runs = with_shingles(source, width).select(
@@ -173,10 +175,11 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     parts = connected(links)
     placed = rows.select("id", "row_key", "size", F.coalesce("node", F.xxhash64("row_key", F.lit("alone"))).alias("node"))
     placed = placed.join(parts.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    order = F.struct(F.col("id").isNull(), "id", "row_key")
+    first = placed.groupBy("component").agg(F.min("id").alias("component_id"), F.min(order)["row_key"].alias("first_key"))
     return placed.join(first, "component").select(
         F.col("id").alias(id_col), "row_key", F.col("size").alias("n_shingles"), "component_id",
-        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
+        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"), "first_key",
     )
 
 

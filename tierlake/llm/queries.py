@@ -47,7 +47,7 @@ def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that share at least 85 % of their three-word runs, by component."""
     docs = read_table(spark, tables, "documents")
-    return minhash.group_near_copies(docs, width=3, threshold=0.85).drop("row_key")
+    return minhash.group_near_copies(docs, width=3, threshold=0.85).drop("row_key", "first_key")
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
