@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm import classifier, credentials, minhash, packing, pieces, rules, separators, shards, vectors, warc
+from tierlake.llm import classifier, credentials, infill, language, minhash, packing, pieces, rules, separators, shards, vectors, warc
 from tierlake.plans.tables import read_table
 
 
@@ -71,3 +71,23 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts behind the quality rules and each document's verdict under its group's own limits."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", "source")
     return rules.judge_quality(docs)
+
+
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the other quarter, so that the accuracy on unseen documents can be told.
+    """
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+    docs = read_table(spark, tables, "documents").select("doc_id", held_out.alias("held_out"), "lang", "text")
+    profiles = language.learn_profiles(docs.where(~F.col("held_out")))
+    return language.tell_language(docs.drop("lang"), profiles)
+
+
+def infill_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = infill.make_examples(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
