@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tierlake.llm import classifier, credentials, packing, pieces, rules, separators, shards
-from tierlake.llm.tokens import END_OF_TEXT
+from tierlake.llm.tokens import END_OF_TEXT, LONG, Encoder, read_ranks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -74,7 +74,8 @@ def test_packing_keeps_every_token_without_gaps(odd_documents):
         ids = library.encode(r.text or "", add_special_tokens=False).ids + [0]
         parts = sorted(whole[r.doc_id])
         assert [i for _, _, part in parts for i in part] == ids
-        assert [start for _, start, _ in parts] == list(range(0, len(ids), 2048))
+        assert all(len(part) == 2048 for _, _, part in parts[1:]) and 1 <= len(parts[0][2]) <= 2048
+        assert [(k, start) for k, start, _ in parts] == [(k, sum(len(p) for _, _, p in parts[:k])) for k in range(len(parts))]
     places = collections.defaultdict(list)
     for r in rows:
         places[r.sequence_id].append((r.offset, r.length))
@@ -84,6 +85,26 @@ def test_packing_keeps_every_token_without_gaps(odd_documents):
     assert packing.pack_documents(odd_documents.limit(0)).count() == 0
 
 
+def test_only_the_first_piece_is_short(spark):
+    docs = spark.createDataFrame([(n, " a" * n) for n in (0, 2046, 2047, 2048, 4095, 4096, 5000)], "doc_id int, text string")
+    found = collections.defaultdict(list)
+    for r in packing.pack_documents(docs).orderBy("doc_id", "piece").collect():
+        found[r.doc_id].append((r.start, r.length))
+    expected = {0: [1], 2046: [2047], 2047: [2048], 2048: [1, 2048], 4095: [2048, 2048], 4096: [1, 2048, 2048], 5000: [905, 2048, 2048]}
+    assert found == {n: [(sum(sizes[:k]), size) for k, size in enumerate(sizes)] for n, sizes in expected.items()}
+
+
+def test_long_blanks_match_the_library():
+    library, ranks = tokenizer(), read_ranks()
+    long = 1_000_000
+    texts = [" " * long, "a" + "\n" * long, "a" + " " * long + "b", " \n\t\u2003" * (long // 4) + "\n!", "x" + "\n" * long + END_OF_TEXT + " " * long + END_OF_TEXT + "é"]
+    texts += [f"a\x1c{' ' * LONG}\x1c{' ' * (LONG - 1)}b{' ' * (LONG + 1)}'s"]
+    for special in (True, False):
+        library.encode_special_tokens = not special
+        encoder = Encoder(ranks, plain=not special)
+        assert all(encoder.encode(t).tolist() == library.encode(t, add_special_tokens=False).ids for t in texts)
+
+
 def test_plan_is_close_to_the_bound():
     counts = np.bincount(np.random.default_rng(3).integers(1, 2049, 5000), minlength=2049)
     kinds = packing.plan_sequences(counts)

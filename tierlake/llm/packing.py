@@ -81,6 +81,7 @@ def _segments(kinds: list[tuple[dict[int, int], int]], capacity: int) -> dict[st
 def cut_documents(docs: DataFrame, text_col: str = "text", capacity: int = CAPACITY, separator: int = 0, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity``; one row per piece.
 
+    All pieces but a document's first have ``capacity`` tokens; the first takes what is left over.
     Keeps the other columns and adds ``piece``, ``start``, ``length``, ``ids_crc32`` (replacing
     columns of these names), with ``with_ids`` also ``ids``.  ``separator`` ends every document,
     so that null and empty texts give one piece of length 1.  ``part`` and ``number`` count the
@@ -101,8 +102,10 @@ def cut_documents(docs: DataFrame, text_col: str = "text", capacity: int = CAPAC
                 rows, pieces, ids = [], [], []
                 for i, text in enumerate(batch.column(batch.num_columns - 1)):
                     data = encoder.encode(text.as_py()).tobytes() + end
-                    for k, at in enumerate(range(0, len(data), 4 * capacity)):
-                        cut_out = data[at : at + 4 * capacity]
+                    first = (len(data) // 4 - 1) % capacity + 1
+                    for k, end_at in enumerate(range(4 * first, len(data) + 1, 4 * capacity)):
+                        at = max(0, end_at - 4 * capacity)
+                        cut_out = data[at:end_at]
                         n = len(cut_out) // 4
                         rows.append(i)
                         pieces.append((k, at // 4, n, zlib.crc32(cut_out), part, int(seen[n])))
@@ -132,6 +135,7 @@ def pack_documents(docs: DataFrame, text_col: str = "text", capacity: int = CAPA
     plan = docs.sparkSession.sparkContext.broadcast(_segments(plan_sequences(counts), capacity))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = runs.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    earlier = materialise(earlier, "earlier-pieces")  # its size is then known, and a small table spares the ids a shuffle
     kept = [c for c in pieces.columns if c not in ("part", "number")]
     numbered = pieces.join(earlier, ["part", "length"]).select(*[F.col(f"`{c}`") for c in kept], (F.col("number") + F.col("earlier")).alias("number"))
 
