@@ -104,23 +104,26 @@ def score_quality(docs: DataFrame, text_col: str = "text", train_rows: int = TRA
     which is low: only what is rather surely bad goes).
 
     The vote counts cover all documents.  The linear model is fitted on about ``train_rows`` of
-    them, chosen by a hash.  Texts under 20 words, null and blank ones among them, say too little to
-    be rejected: they get a score but are kept.  If the heuristics see only one kind, all scores are
-    that kind's.  Columns named ``score`` or ``kept`` are replaced.
+    those with a vote, drawn at random.  Texts under 20 words, null and blank ones among them, say too
+    little to be rejected: they get a score but are kept.  If the heuristics see only one kind, all
+    scores are that kind's; without any vote all scores are 0.5 and all rows are kept.  Columns named
+    ``score`` or ``kept`` are replaced.
     """
     known = materialise(describe(docs, text_col), "quality-features")
     found = known.groupBy("votes").count().collect()  # at most 3 to the number of heuristics
     names = [F.col("row")[f.name].alias(f.name) for f in known.schema["row"].dataType]
-    if not found:
-        return known.select(*names, F.lit(None).cast("double").alias("score"), F.lit(None).cast("boolean").alias("kept"))
-    patterns, counts = np.array([r["votes"] for r in found]), np.array([r["count"] for r in found], float)
-    chances = [(r["votes"], float(p)) for r, p in zip(found, trust_votes(patterns, counts), strict=True)]
+    patterns, counts = np.array([r["votes"] for r in found]).reshape(-1, len(HEURISTICS)), np.array([r["count"] for r in found], float)
+    good = trust_votes(patterns, counts)
+    told = np.abs(2 * good - 1) > 1e-9
+    if not told.any():
+        return known.select(*names, F.lit(0.5).alias("score"), F.lit(True).alias("kept"))
+    chances = [(r["votes"], float(p)) for r, p, t in zip(found, good, told, strict=True) if t]
     weak = known.sparkSession.createDataFrame(chances, "votes array<int>, good double")
-    share = min(1.0, train_rows / counts.sum())
-    chosen = known.where(F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    train = chosen.join(F.broadcast(weak), "votes").select(
+    share = min(1.0, train_rows / counts[told].sum())
+    voted = known.join(F.broadcast(weak), "votes")  # a row per pattern of votes
+    train = (voted.sample(share, seed) if share < 1 else voted).select(
         "features", (F.col("good") >= 0.5).cast("double").alias("label"), F.abs(2 * F.col("good") - 1).alias("weight"),
-    ).where("weight > 0")
+    )
     model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30).fit(train)
     if model.numClasses < 2:  # a single class has no second probability
         score = F.lit(1.0 if model.intercept > 0 else 0.0)
