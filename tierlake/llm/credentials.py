@@ -8,6 +8,8 @@ endpoint only with a linked secret.  Everything is a Spark expression or a join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,27 +28,56 @@ WEAK = (
 )
 KINDS = tuple(kind for kind, *_ in STRONG) + tuple(kind for kind, _ in WEAK)
 SPAN = "array<struct<start:bigint,rank:int,end:bigint>>"
+PART = 4096  # characters of a text that are searched for a place
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _walk(items: Column, begin: int, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` finds along ``items``: from the place so far and an item, the next place and an array.
+
+    The items are taken in about as many parts as a part has items, so that no long array is copied
+    for every item.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def one(done: Column, item: Column) -> Column:
+        place, found = step(done["at"], item)
+        return F.struct(place.alias("at"), F.concat(done["out"], found).alias("out"))
+
+    def by_parts(items: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(items))).cast("int")
+
+        def part(done: Column, first: Column) -> Column:
+            own = F.aggregate(F.slice(items, first, width), F.struct(done["at"].alias("at"), none.alias("out")), one)
+            return _with(own, lambda own: F.struct(own["at"].alias("at"), F.concat(done["out"], F.array(own["out"])).alias("out")))
+
+        start = F.struct(F.lit(begin).cast("bigint").alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(items), width), start, part, lambda done: done["out"]))
+
+    return _with(items, lambda items: F.when(F.size(items) > 0, by_parts(items)).otherwise(none))
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
     """Spans of one pattern, from the lengths of the matches and of the text between them."""
     pieces = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("hit"),
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length).alias("value"),
     )
-    rank = KINDS.index(kind)
+    none = F.array().cast(SPAN)
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        found = F.when(F.length(piece["value"]) >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + piece["gap"]
+        end = start + F.coalesce(piece["hit"], F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
+        return end, F.when(piece["value"] >= least, F.array(span)).otherwise(none)
 
-    none = F.array().cast(SPAN)
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, begin, step, lambda done: done["spans"])).otherwise(none)
+    found = _walk(pieces, 0, step, SPAN.removeprefix("array<").removesuffix(">"))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
@@ -107,15 +138,15 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = 200) -> D
     )
     scan = materialise(scan, "secret-parts")
     links = _linked(scan.where("digest IS NOT NULL").dropDuplicates(["digest"]), scope)
-    # Rows without weak parts get a key of their own that matches nothing, so no task gathers them.
-    own = F.concat(F.lit("-"), F.xxhash64("row", "base").cast("string"))
-    joined = scan.withColumn("key", F.coalesce("digest", own)).join(links.withColumnRenamed("digest", "key"), "key", "left")
-    every = F.array_sort(F.array_union("base", F.coalesce("linked", F.array().cast(SPAN))))
-    return joined.select(
+    links = materialise(links, "linked-parts")
+    met = scan.where("digest IS NOT NULL").join(links, "digest", "left")  # only texts with weak parts that may belong together
+    every = F.array_sort(F.concat("base", F.coalesce("linked", F.array().cast(SPAN))))
+    result = lambda rows, spans: rows.select(
         *[F.col("row")[c].alias(c) for c in kept],
         F.col("n0").alias("n_assign"), F.col("n1").alias("n_access"), F.col("n2").alias("n_hex"),
-        _listed(F.col("base")).alias("base_spans"), every.alias("all_spans"),
+        _listed(F.col("base")).alias("base_spans"), spans.alias("all_spans"),
     )
+    return result(scan.where("digest IS NULL"), F.col("base")).unionByName(result(met, every))
 
 
 def span_list(spans: Column) -> Column:
@@ -124,15 +155,29 @@ def span_list(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``mask``; overlapping spans give one mask."""
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        before = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["out"], F.array(before))).otherwise(done["out"]).alias("out"),
-        )
-
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
-    ending = lambda done: F.concat(done["out"], F.array(F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, F.array_join(F.aggregate(spans, begin, step, ending), mask)).otherwise(text)
+    """``text`` with every span replaced by ``mask``; overlapping spans give one mask.
+
+    ``spans`` are in order.  The text is first split into parts of equal length, so that each stretch
+    between spans is looked up near its place.
+    """
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    stretch = "struct<start:bigint,end:bigint>"
+
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        before = F.array(F.struct(at.alias("start"), span["start"].alias("end")))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, before).otherwise(F.array().cast(f"array<{stretch}>"))
+
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        whole = lambda place: F.floor(place / PART).cast("int")
+        first, last = whole(start), whole(end)
+        cut = lambda i, a, b: F.substring(F.coalesce(F.get(parts, i), F.lit("")), (a + 1).cast("int"), (b - a).cast("int"))
+        inner = F.array_join(F.slice(parts, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+        spread = F.concat(cut(first, start % PART, F.lit(PART)), inner, cut(last, F.lit(0), end % PART))
+        return F.when(first == last, cut(first, start % PART, start % PART + end - start)).otherwise(spread)
+
+    # A span of no length at the end of the text brings the last stretch.
+    end = F.length(text).cast("bigint")
+    stop = F.array(F.struct(end.alias("start"), F.lit(0).alias("rank"), end.alias("end")))
+    kept = _walk(F.concat(spans, stop), 0, step, stretch)
+    masked = _with(parts, lambda parts: F.array_join(F.transform(kept, lambda s: between(parts, s["start"], s["end"])), mask))
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
