@@ -79,13 +79,13 @@ def scan_token_files(spark: SparkSession, folder: str, names: DataFrame, separat
 
     blocks = names.select("file").distinct().mapInArrow(split, "file string, block bigint")
     found = spread_work(blocks, "file", "block").mapInArrow(search, "file string, block bigint, ends array<bigint>")
+    found = materialise(found, "separators")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.select(
-        "file", "ends",
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
-        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)).alias("last"),
-    )
-    each = stitched.select("file", "documents", "last", "ends", F.posexplode("ends").alias("i", "end"))
+    # One small row per block, so that a file's positions never meet in one task.
+    earlier = materialise(found.select("file", "block", F.size("ends").alias("n"), F.array_max("ends").alias("final")).select(
+        "file", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"), F.coalesce(F.max("final").over(before), F.lit(-1)).alias("last"),
+    ), "earlier-separators")
+    each = found.join(earlier, ["file", "block"]).select("file", "documents", "last", "ends", F.posexplode("ends").alias("i", "end"))
     start = F.coalesce(F.get("ends", F.col("i") - 1), F.col("last")) + 1
     return each.select("file", (F.col("documents") + F.col("i")).alias("ordinal"), start.alias("start"), (F.col("end") - start).alias("n_tokens"))
 
