@@ -168,6 +168,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     near = blocks.join(nodes.select("node", "size", "registers"), "node")
     maybe = connected(_by_block(near).mapInArrow(_likely(threshold), "a bigint, b bigint"))
     asked = maybe.withColumnRenamed("id", "node").join(nodes.select("node", "row_key"), "node")
+    asked = materialise(asked, "candidates")  # its size is then known, and a small table spares the texts a shuffle
     full = source.join(asked, "row_key").dropDuplicates(["row_key"]).select("node", "component", "text")
     full = materialise(with_shingles(full, width), "candidate-sets")
     dealt = deal_blocks(full.select("node", "component"), ["component"], F.xxhash64("node"), CHUNK).select("node", "block")

@@ -121,6 +121,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", groups: tuple[str, ..
         *[f"_{g}" for g in groups],
         *[F.least(f"_max_{s}", *[f"_max{n}_{s}" for n in range(len(groups))]).alias(f"_max_{s}") for s in SHARES],
     )
+    limits = materialise(limits, "quality-limits")  # its size is then known, and a small table spares the rows a shuffle
     same_group = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     broken = F.array_compact(F.array(*[F.when(F.col(s) > F.col(f"_max_{s}"), F.lit(s)) for s in SHARES]))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.plans.tables import work_dir
 
+_OPEN: list[list[str]] = []  # lists that ``working_tables`` keeps at the moment
+
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
@@ -15,10 +20,30 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     files instead of computing them again.
     """
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    for made in _OPEN:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def working_tables() -> Iterator[list[str]]:
+    """Lists the folders that ``materialise`` writes inside the ``with`` block, in order."""
+    made: list[str] = []
+    _OPEN.append(made)
+    try:
+        yield made
+    finally:
+        _OPEN[:] = [other for other in _OPEN if other is not made]
+
+
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Delete working tables that ``working_tables`` listed, once nothing reads them any more."""
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def spread_work(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal few small rows that each stand for much work, such as file names, over many tasks.
 
