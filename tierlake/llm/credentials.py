@@ -19,7 +19,7 @@ from tierlake.llm.storage import materialise
 STRONG = (
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
-    ("hex", r"[0-9a-f]+", 0, 16),
+    ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),  # shorter runs are in every word
 )
 WEAK = (
     ("identifier", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+|(?i:user(?:name)?|login|client_id|account)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{3,}"),
@@ -36,8 +36,9 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _walk(items: Column, begin: int, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
-    """What ``step`` finds along ``items``: from the place so far and an item, the next place and an array.
+def _walk(items: Column, begin: int, step: Callable[[Column, Column], tuple[Column, Column, Column]], kind: str) -> Column:
+    """What ``step`` finds along ``items``: it gets the place so far and an item, and gives the next
+    place, whether something is found, and what.
 
     The items are taken in about as many parts as a part has items, so that no long array is copied
     for every item.
@@ -45,8 +46,8 @@ def _walk(items: Column, begin: int, step: Callable[[Column, Column], tuple[Colu
     none = F.array().cast(f"array<{kind}>")
 
     def one(done: Column, item: Column) -> Column:
-        place, found = step(done["at"], item)
-        return F.struct(place.alias("at"), F.concat(done["out"], found).alias("out"))
+        place, counts, found = step(done["at"], item)
+        return F.struct(place.alias("at"), F.when(counts, F.concat(done["out"], F.array(found))).otherwise(done["out"]).alias("out"))
 
     def by_parts(items: Column) -> Column:
         width = F.ceil(F.sqrt(F.size(items))).cast("int")
@@ -70,11 +71,10 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1
     )
     none = F.array().cast(SPAN)
 
-    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+    def step(at: Column, piece: Column) -> tuple[Column, Column, Column]:
         start = at + piece["gap"]
         end = start + F.coalesce(piece["hit"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-        return end, F.when(piece["value"] >= least, F.array(span)).otherwise(none)
+        return end, piece["value"] >= least, F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
 
     found = _walk(pieces, 0, step, SPAN.removeprefix("array<").removesuffix(">"))
     return F.when(text.rlike(pattern), found).otherwise(none)
@@ -163,9 +163,8 @@ def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
     stretch = "struct<start:bigint,end:bigint>"
 
-    def step(at: Column, span: Column) -> tuple[Column, Column]:
-        before = F.array(F.struct(at.alias("start"), span["start"].alias("end")))
-        return F.greatest(at, span["end"]), F.when(span["start"] >= at, before).otherwise(F.array().cast(f"array<{stretch}>"))
+    def step(at: Column, span: Column) -> tuple[Column, Column, Column]:
+        return F.greatest(at, span["end"]), span["start"] >= at, F.struct(at.alias("start"), span["start"].alias("end"))
 
     def between(parts: Column, start: Column, end: Column) -> Column:
         whole = lambda place: F.floor(place / PART).cast("int")
