@@ -3,10 +3,11 @@
 import datetime as dt
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.operators import profile
-from tierlake.plans import comparison, panel
+from tierlake.plans import comparison, panel, tables, zones
 from tierlake.sources import readers, schemas, sinks
 from tierlake.streaming import income as streams
 
@@ -91,3 +92,16 @@ def test_few_files_per_folder_from_many_tasks(spark, tmp_path):
     for year in range(4):
         assert len(list((tmp_path / "t" / f"year={year}").glob("part-*.parquet"))) <= 2
     assert spark.read.parquet(str(tmp_path / "t")).count() == 2000
+
+
+def test_quarantine_survives_a_stop_between_the_two_writes(spark, zone, monkeypatch):
+    landing = tables.read_table(spark, zone, "income_records")
+    expected = panel.income_rejects(landing).count()
+    for stopped_at in ("write_once", "overwrite_sink"):
+        root = tables.work_dir(spark, "stopped")
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(sinks, stopped_at, lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+            zones.format_source(spark, "income", landing, root)
+        assert zones.format_source(spark, "income", landing, root).action == "written"
+        assert spark.read.parquet(f"{root}/income_rejects").count() == expected
+    assert zones.format_source(spark, "income", landing, root).action == "skipped"

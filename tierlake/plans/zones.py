@@ -100,13 +100,13 @@ def format_source(
     """Format one landed table into ``formatted_root/<name>``, one folder per year.
 
     Income and price also write what they drop, with the reason, to
-    ``formatted_root/<name>_rejects``, so kept and dropped rows account for every landed row.
+    ``formatted_root/<name>_rejects``, so kept and dropped rows account for every landed row.  They
+    are written first, and again if they are missing, so that a stop in between loses nothing.
     """
-    path = f"{formatted_root}/{name}"
-    out = sinks.write_once(spark, lambda: FORMATTERS[name](landing), path, force=force, partition_by=["year"])
-    if out.action == "written" and name in REJECTS:
-        sinks.overwrite_sink(REJECTS[name](landing), f"{formatted_root}/{name}_rejects")
-    return out
+    path, rejects = f"{formatted_root}/{name}", f"{formatted_root}/{name}_rejects"
+    if name in REJECTS and (force or not all(sinks.has_finished_write(spark, p) for p in (path, rejects))):
+        sinks.overwrite_sink(REJECTS[name](landing), rejects)
+    return sinks.write_once(spark, lambda: FORMATTERS[name](landing), path, force=force, partition_by=["year"])
 
 
 def format_sources(
