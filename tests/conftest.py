@@ -40,6 +40,6 @@ def odd_zone() -> str:
 def duck(zone_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["income_records", "density_records", "price_records", "model_runs", "scored_rows"]:
+    for t in ["income_records", "density_records", "price_records", "price_reloads", "model_runs", "scored_rows"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{zone_dir}/{t}.parquet')")
     return con

@@ -3,9 +3,10 @@
 import pytest
 
 from tests.conftest import duck
-from tierlake.plans import comparison, learning, queries, reference_sql
+from tierlake.plans import comparison, learning, loads, loads_sql, queries, reference_sql
 
-LIBRARY = {name: getattr(queries, name, None) or getattr(learning, name, None) for name in reference_sql.BY_QUERY}
+SQL = reference_sql.BY_QUERY | loads_sql.BY_QUERY
+LIBRARY = {name: next((getattr(m, name) for m in (queries, learning, loads) if hasattr(m, name)), None) for name in SQL}
 CHECKED = sorted(n for n, f in LIBRARY.items() if f is not None)
 
 
@@ -14,7 +15,7 @@ CHECKED = sorted(n for n, f in LIBRARY.items() if f is not None)
 def test_matches_reference(spark, name, zone_name, request):
     zone = request.getfixturevalue("zone" if zone_name == "sf0.001" else "odd_zone")
     df = LIBRARY[name](spark, zone)
-    rel = duck(zone).execute(reference_sql.BY_QUERY[name])
+    rel = duck(zone).execute(SQL[name])
     expected = rel.fetchall()
     assert df.columns == [d[0] for d in rel.description]
     got = df.collect()

@@ -17,11 +17,13 @@ from tierlake.learn import features as feat
 from tierlake.learn import training as tr
 from tierlake.learn.registry import Registry
 from tierlake.learn.select import train_and_select as train_job
+from tierlake.learn.validation import compare_splits, validation_draw
 from tierlake.operators import profile
-from tierlake.plans import queries, tables
+from tierlake.plans import loads, queries, tables
 
 SETUP = tr.TrainingSetup()
 MODEL_NAME = "price_tier_model"
+SETTLED_MODEL = "settled_price_tier_model"  # learns from all loads
 EXPERIMENT = "price_tier_panel"
 
 
@@ -164,16 +166,19 @@ def registry(spark: SparkSession, zone: str) -> Registry:
     return Registry(spark, tables.shared_dir(spark, "registry", zone))
 
 
-def _train(spark: SparkSession, zone: str):
+def _train_on(spark: SparkSession, zone: str, ft: DataFrame, model_name: str):
     """Run the training job; only a search of the same data and settings is looked up."""
-    ft = tables.materialized(_features(spark, zone), "features")
     _, specs, cv_rows = _cv(spark, zone, ft)
     return train_job(
-        spark, ft, registry(spark, zone), experiment=EXPERIMENT, model_name=MODEL_NAME, specs=specs, setup=SETUP,
+        spark, ft, registry(spark, zone), experiment=EXPERIMENT, model_name=model_name, specs=specs, setup=SETUP,
         cv_rows=cv_rows, about={"content": _content(ft)},
     )
 
 
+def _train(spark: SparkSession, zone: str):
+    return _train_on(spark, zone, tables.materialized(_features(spark, zone), "features"), MODEL_NAME)
+
+
 def train_and_select(spark: SparkSession, zone: str) -> DataFrame:
     """Tune both algorithms, save and record both, promote and reload the winner."""
     return _train(spark, zone).results
@@ -184,17 +189,54 @@ def reload_and_score(spark: SparkSession, zone: str) -> DataFrame:
     return _train(spark, zone).reload
 
 
+def _current_model(spark: SparkSession, zone: str, ft: DataFrame, model_name: str):
+    """The Production model of a name; trains if that model learned from other data than ``ft``."""
+    reg = registry(spark, zone)
+    run = reg.staged_run(model_name)
+    if run is None or run["params"].get("content") != _content(ft):
+        _train_on(spark, zone, tables.materialized(ft, "features"), model_name)
+    return reg.load(model_name)
+
+
 def promoted_model(spark: SparkSession, zone: str):
     """The Production model and the feature table; trains if that model learned from other data."""
-    reg = registry(spark, zone)
     ft = _features(spark, zone)
-    run = reg.staged_run(MODEL_NAME)
-    if run is None or run["params"].get("content") != _content(ft):
-        _train(spark, zone)
-    return reg.load(MODEL_NAME), ft
+    return _current_model(spark, zone, ft, MODEL_NAME), ft
 
 
 def batch_score(spark: SparkSession, zone: str) -> DataFrame:
     """Every usable feature row scored by the promoted model."""
     model, ft = promoted_model(spark, zone)
     return tr.score(model, tr.usable_rows(ft, SETUP), ["Codi_Barri", "year", "price_tier"])
+
+
+def score_unpriced_areas(spark: SparkSession, zone: str) -> DataFrame:
+    """Predicted price tier of neighbourhoods with income and density but no price in a year.
+
+    The model learns from the settled feature table of all loads.  Probabilities are named by tier,
+    whatever the order of the model's classes.
+    """
+    landing = loads.read_landing(spark, zone)
+    model = _current_model(spark, zone, tables.materialized(loads.settled_features(landing), "settled-features"), SETTLED_MODEL)
+    known = loads.settled_income(landing).join(loads.settled_density(landing), loads.KEY)
+    unpriced = known.join(loads.priced_rows(landing).select(*loads.KEY).distinct(), loads.KEY, "left_anti")
+    order = feat.fitted_labels(model)
+    chance = lambda tier: F.get(tr.PROBABILITY, F.lit(order.index(tier))) if tier in order else F.lit(0.0)
+    return tr.score(model, unpriced, [*loads.KEY, *SETUP.numeric]).select(
+        *loads.KEY, *SETUP.numeric, tr.PREDICTED, *[chance(tier).alias(f"p_{tier}") for tier in queries.TIERS]
+    )
+
+
+def compare_validation_splits(spark: SparkSession, zone: str) -> DataFrame:
+    """Both algorithms validated on random rows, on unseen neighbourhoods and on the last year."""
+    ft = loads.settled_features(loads.read_landing(spark, zone))
+    rows = tables.materialized(tr.usable_rows(ft, SETUP), "usable-rows")
+    splits = {
+        "random": validation_draw(SETUP, ft.columns), "by_area": validation_draw(SETUP, ["Codi_Barri"]),
+        "by_time": F.col("year") == loads.panel.DEFAULT.years[1],
+    }
+    models = [
+        (tr.logistic_regression_spec(), {"regParam": 0.01, "elasticNetParam": 0.0}),
+        (tr.random_forest_spec(SETUP.seed), {"numTrees": 100, "maxDepth": 10}),
+    ]
+    return compare_splits(rows, splits, models, SETUP, "Codi_Barri")

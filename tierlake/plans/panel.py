@@ -10,6 +10,7 @@ per square metre) as the label.  The label's source column is projected away.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -56,8 +57,11 @@ def income_reason(spec: PanelSpec = DEFAULT):
     )
 
 
-def income_typed(landing: DataFrame) -> DataFrame:
-    """Landed income renamed and cast to the formatted schema; no row is dropped."""
+def income_typed(landing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Landed income renamed and cast to the formatted schema; no row is dropped.
+
+    ``keep`` names landing columns to carry along, such as the load time.
+    """
     return shape.typed_projection(
         landing,
         [
@@ -66,14 +70,15 @@ def income_typed(landing: DataFrame) -> DataFrame:
             ("Codi_Districte", F.col("Codi_Districte")),
             (YEAR, F.col("Any")),
             ("rfd_index", lenient_decimal("rfd_raw")),
+            *[(c, F.col(c)) for c in keep],
         ],
     )
 
 
-def format_income(landing: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
+def format_income(landing: DataFrame, spec: PanelSpec = DEFAULT, keep: Sequence[str] = ()) -> DataFrame:
     """Formatted income: lenient index, sentinel and code-less rows dropped, index required."""
     kept = shape.drop_sentinel(landing, CODE, spec.sentinels)
-    return shape.drop_nulls(income_typed(kept), ["rfd_index"])
+    return shape.drop_nulls(income_typed(kept, keep), ["rfd_index"])
 
 
 def income_rejects(landing: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
@@ -84,7 +89,7 @@ def income_rejects(landing: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
     )
 
 
-def format_density(landing: DataFrame) -> DataFrame:
+def format_density(landing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Formatted density: canonical names and types, no row filtered."""
     return shape.typed_projection(
         landing,
@@ -95,6 +100,7 @@ def format_density(landing: DataFrame) -> DataFrame:
             ("density_gross", F.col("densitat_gross")),
             ("density_net", F.col("densitat_net")),
             ("surface", F.col("superficie")),
+            *[(c, F.col(c)) for c in keep],
         ],
     )
 
@@ -124,10 +130,10 @@ def _price_elements(landing: DataFrame) -> DataFrame:
     )
 
 
-def format_price(landing: DataFrame) -> DataFrame:
+def format_price(landing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Formatted price: one row per record with both a year and a price."""
     return shape.drop_nulls(
-        shape.flatten_records(landing, "info", ["neigh_name"], [YEAR, "PerMeter"]), [YEAR, "PerMeter"]
+        shape.flatten_records(landing, "info", ["neigh_name", *keep], [YEAR, "PerMeter"]), [YEAR, "PerMeter"]
     )
 
 

@@ -109,3 +109,9 @@ def write_once(
         return WriteOutcome(path, "skipped", None)
     rows = counted_write(build(), path, fmt, partition_by)
     return WriteOutcome(path, "written", rows)
+
+
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
+    """Replace the folders of a partitioned table that ``df`` has rows for; the others stay as they are."""
+    rows = df.hint("rebalance", *by)
+    rows.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
