@@ -80,7 +80,7 @@ def test_archive_round_trip(spark):
     rows = [(1, "http://a/x y\r\n", page), (5, "http://b", page), (3, None, page), (2, "http://c", "short"), (4, "http://d", "short"), (6, "http://e", None), (None, "http://f", "lone"), (7, "http://g", "x" * 300_000)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     folder = work_dir(spark, "archive-test")
-    manifest = warc.write_archive(pages, folder, file_bytes=500, shard_rows=3)
+    manifest = warc.write_archive(pages, folder, file_bytes=500, shard_bytes=2_000)
     got = {r.page_id: r for r in warc.read_archive(spark, folder, manifest, with_html=True).collect()}
     assert len(got) == len(rows) and manifest.count() > 3
     for page_id, _, html in rows:
@@ -89,5 +89,19 @@ def test_archive_round_trip(spark):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert (r.record_type, r.refers_to, r.html) == (("revisit", 5, None) if again else ("response", None, html or ""))
     second = work_dir(spark, "archive-test")
-    assert sorted(manifest.collect()) == sorted(warc.write_archive(pages.repartition(5), second, file_bytes=500, shard_rows=3).collect())
+    assert sorted(manifest.collect()) == sorted(warc.write_archive(pages.repartition(5), second, file_bytes=500, shard_bytes=2_000).collect())
     assert warc.read_archive(spark, folder, warc.write_archive(pages.limit(0), work_dir(spark, "archive-test"))).count() == 0
+
+
+def test_shards_are_even_whatever_the_ids(spark):
+    # Made-up pages: a dense cluster of ids, one far id, one id that a third of the pages have, and some without.
+    rows = [(i, f"page {i} " + "x" * 1000) for i in range(3000)] + [(10**15, "far" * 400), *[(-7, f"again {i} " + "y" * 1000) for i in range(1500)], *[(None, f"none {i}") for i in range(50)]]
+    pages = spark.createDataFrame([(i, None, html) for i, html in rows], "page_id bigint, url string, html string")
+    folder = work_dir(spark, "archive-test")
+    manifest = warc.write_archive(pages, folder, file_bytes=20_000, shard_bytes=400_000)
+    shards = collections.Counter()
+    for r in manifest.collect():
+        shards[r.shard] += r.records
+    assert len(shards) >= 12 and max(shards.values()) < 3 * len(rows) / len(shards) and manifest.count() > len(shards)
+    got = collections.Counter((r.page_id, r.html) for r in warc.read_archive(spark, folder, manifest, with_html=True).collect())
+    assert got == collections.Counter(rows)

@@ -11,12 +11,16 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import re
+import sys
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +28,8 @@ from tierlake.llm.storage import filesystem, materialise, spread_work
 from tierlake.plans.tables import work_dir
 
 FILE_BYTES = 64 << 20
-SHARD_ROWS = 5_000
+SHARD_BYTES = (16 << 20, 1 << 30)  # least and most of a shard's payloads; a thousand shards lie in between
+SAMPLED = 50  # pages drawn for each shard's border
 MIN_SHARED = 1_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILES = "shard bigint, part int, temporary string, name string, records bigint, bytes bigint"
@@ -60,28 +65,53 @@ def _record(row: dict, date: str) -> bytes:
     return gzip.compress(header.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def _with_shard(pages: DataFrame, shard_bytes: int | None) -> tuple[DataFrame, int]:
+    """``pages`` with ``shard``, a range of ids with about ``shard_bytes`` of payloads, and their number.
+
+    Borders are quantiles by bytes of pages drawn by a hash of id and digest, so they depend on the
+    pages alone.  An id that fills several shards is spread over them by digest.  Pages without an id
+    come before the others.
+    """
+    weight = F.col("size") + 500  # headers
+    total, rows = pages.agg(F.sum(weight), F.count("*")).first()
+    least, most = SHARD_BYTES
+    shards = max(1, -(-(total or 0) // (shard_bytes or min(most, max(least, (total or 0) // 1000)))))
+    place = F.coalesce(F.col("page_id").cast("double"), F.lit(-sys.float_info.max))
+    share = min(1.0, SAMPLED * shards / max(rows, 1))
+    drawn = pages.where(F.pmod(F.xxhash64("page_id", "digest"), F.lit(1_000_000)) < int(1_000_000 * share) + 1)
+    found = np.array([tuple(r) for r in drawn.select(place, weight).collect()], float).reshape(-1, 2)  # some SAMPLED for each shard
+    if shards == 1 or not len(found):
+        return pages.withColumn("shard", F.lit(0).cast("bigint")), 1
+    found = found[np.lexsort(found.T[::-1])]
+    before = np.cumsum(found[:, 1]) / found[:, 1].sum()
+    borders, times = np.unique(found[np.searchsorted(before, np.arange(1, shards) / shards), 0], return_counts=True)
+    ranges = Bucketizer(splits=[-math.inf, *borders.tolist(), math.inf], inputCol="place", outputCol="range")
+    # A border that came several times starts a range of as many shards.
+    many = np.append(1, times)
+    numbers = list(zip(map(float, range(len(many))), (np.cumsum(many) - many).tolist(), many.tolist(), strict=True))
+    table = F.broadcast(pages.sparkSession.createDataFrame(numbers, "range double, first bigint, many bigint"))  # at most one row per shard
+    met = ranges.transform(pages.withColumn("place", place)).join(table, "range")
+    return met.withColumn("shard", F.col("first") + F.pmod(F.xxhash64("digest"), F.col("many"))).drop("place", "range", "first", "many"), shards
+
+
+def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES, shard_bytes: int | None = None) -> DataFrame:
     """Write ``page_id``, ``url``, ``html`` to ``folder`` and return the manifest, one row per file.
 
     Of pages with equal payloads of at least 1000 bytes, the one with the largest id is written in
-    full, and the others refer to it.  Null html is an empty payload; a null url has no header.  A
-    shard is an equal part of the range of ids with ``shard_rows`` pages on average; pages without an
-    id are spread over the shards by digest.
+    full, and the others refer to it.  Null html is an empty payload; a null url has no header.  Rows
+    with a repeated id are all written; of equal payloads with the largest id each is a response.
+    Other columns have no place in an archive and are left out.  Each shard is sorted and written by one
+    task, in files that end once they have ``file_bytes``.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     source = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("bigint").alias("size"))
     shared = source.where(F.col("size") >= MIN_SHARED).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = materialise(shared, "shared-payloads")  # its size is then known, and a small table spares the pages a shuffle
-    low, high, n = pages.agg(F.min("page_id"), F.max("page_id"), F.count("*")).first()
-    shards = max(1, -(-n // shard_rows))
-    if low is None:
-        low = high = 0
-    spread = F.pmod(F.xxhash64("digest"), F.lit(shards))
-    shard = F.coalesce(F.width_bucket(F.col("page_id").cast("double"), F.lit(float(low)), F.lit(float(high + 1)), F.lit(shards)) - 1, spread)
     repeated = F.col("page_id").isNull() | (F.col("page_id") != F.col("first"))
     refers = F.when(repeated, F.col("first"))
-    marked = source.join(shared, "digest", "left").select(
-        "page_id", "url", F.when(refers.isNull(), F.col("html")).alias("html"), "digest", "size", refers.alias("refers_to"), shard.alias("shard"),
+    placed, shards = _with_shard(source, shard_bytes)
+    marked = placed.join(shared, "digest", "left").select(
+        "page_id", "url", F.when(refers.isNull(), F.col("html")).alias("html"), "digest", "size", refers.alias("refers_to"), "shard",
     )
     dealt = marked.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
 
