@@ -3,10 +3,10 @@
 import pytest
 
 from tests.conftest import duck
-from tierlake.plans import comparison, learning, loads, loads_sql, queries, reference_sql
+from tierlake.plans import comparison, flow, learning, loads, loads_sql, queries, reference_sql
 
 SQL = reference_sql.BY_QUERY | loads_sql.BY_QUERY
-LIBRARY = {name: next((getattr(m, name) for m in (queries, learning, loads) if hasattr(m, name)), None) for name in SQL}
+LIBRARY = {name: next((getattr(m, name) for m in (queries, learning, loads, flow) if hasattr(m, name)), None) for name in SQL}
 CHECKED = sorted(n for n, f in LIBRARY.items() if f is not None)
 
 

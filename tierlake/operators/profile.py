@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.operators.shape import all_null
 
@@ -40,12 +41,13 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def schema_fingerprint(df: DataFrame) -> DataFrame:
+def schema_fingerprint(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     """First 16 hex digits of SHA-256 over ``<row count>|<schema.simpleString()>``.
 
-    Values do not enter, so tables with equal count and schema share the fingerprint.
+    Values do not enter, so tables with equal count and schema share the fingerprint.  ``schema`` is
+    that of a table with one row per row of ``df``, when ``df`` stands in for it.
     """
-    schema_text = df.schema.simpleString()
+    schema_text = (schema or df.schema).simpleString()
     text = F.concat(F.count(F.lit(1)).cast("string"), F.lit("|" + schema_text))
     return df.agg(F.substring(F.sha2(text, 256), 1, 16).alias("fingerprint"))
 

@@ -91,12 +91,17 @@ def _value_totals(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return earlier_totals(counts, group, [value], _P + "rows")
 
 
-def group_percent_rank(df: DataFrame, group: str | Sequence[str], value: str, out: str = "percent_rank") -> DataFrame:
+def group_percent_rank(
+    df: DataFrame, group: str | Sequence[str], value: str, out: str = "percent_rank", counted: DataFrame | None = None
+) -> DataFrame:
     """(r - 1) / (n - 1) within each group, r being one plus the rows with a smaller value;
     0 for a one-row group.  Ties share a rank; there is no tie-breaker.
+
+    Where ``df`` adds columns to a stored table, ``counted`` may name that table: values are then
+    counted there, without computing ``df`` twice.
     """
     group = _names(group)
-    rows = _join_null_safe(df, _value_totals(df, group, value), [*group, value])
+    rows = _join_null_safe(df, _value_totals(df if counted is None else counted, group, value), [*group, value])
     n, before = F.col(_P + "total"), F.col(_P + "before")
     return rows.select(*df.columns, F.when(n > 1, before / (n - 1)).otherwise(F.lit(0.0)).alias(out))
 

@@ -17,6 +17,7 @@ from tierlake.operators import metrics
 FINISHED = "FINISHED"
 PRODUCTION = "Production"
 ARCHIVED = "Archived"
+RECIPE = "recipe"  # setting that names the data and all settings a run was trained with
 
 
 def _accuracy():
@@ -54,6 +55,36 @@ def finished_run_lookup(runs: DataFrame) -> DataFrame:
     return found.select("experiment", "fingerprint", F.col("b.run_id").alias("run_id"), F.col("b.started_at").alias("started_at"))
 
 
+def runs_of_recipe(runs: DataFrame, recipe: str) -> DataFrame:
+    return runs.where(F.col("params").getItem(RECIPE) == recipe)
+
+
+def latest_finished_call(runs: DataFrame, algorithms: int) -> str | None:
+    """The latest training call with a finished run of each of its ``algorithms``, if there is one."""
+    done = runs.where(F.col("status") == FINISHED).groupBy("search_id").agg(
+        F.count_distinct("algorithm").alias("n"), F.max("started_at").alias("started_at")
+    )
+    latest = done.where(F.col("n") == algorithms).orderBy(F.desc("started_at"), F.desc("search_id")).first()
+    return latest["search_id"] if latest else None
+
+
+def run_settings(runs: DataFrame) -> DataFrame:
+    """Each run's recorded settings with their types: split, search, features and the chosen hyperparameters."""
+    setting = F.col("params").getItem
+    names = lambda key: F.array_remove(F.split(setting(key), ","), "")
+    return runs.select(
+        "algorithm",
+        "run_id",
+        setting("seed").cast("bigint").alias("seed"),
+        setting("train_fraction").cast("double").alias("train_fraction"),
+        setting("num_folds").cast("int").alias("cv_folds"),
+        setting("grid_size").cast("int").alias("grid_size"),
+        names("numeric_features").alias("numeric_features"),
+        names("categorical_features").alias("categorical_features"),
+        F.map_filter("params", lambda name, _: F.array_contains(names("tuned_settings"), name)).alias("hyperparameters"),
+    )
+
+
 def model_versions(runs: DataFrame) -> DataFrame:
     """Registry versions derived from the run history.
 

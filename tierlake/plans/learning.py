@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tierlake.learn import features as feat
 from tierlake.learn import training as tr
 from tierlake.learn.registry import Registry
+from tierlake.learn import select
 from tierlake.learn.select import train_and_select as train_job
 from tierlake.learn.validation import compare_splits, validation_draw
-from tierlake.operators import profile
+from tierlake.operators import profile, runs
 from tierlake.plans import loads, queries, tables
 
 SETUP = tr.TrainingSetup()
@@ -184,6 +185,24 @@ def train_and_select(spark: SparkSession, zone: str) -> DataFrame:
     return _train(spark, zone).results
 
 
+def train_unless_recorded(spark: SparkSession, zone: str) -> DataFrame:
+    """Two calls of the guarded training job on one new run history: the second finds the runs of the first.
+
+    One row per call and algorithm with the run's recorded settings.  The grid search alone is looked up
+    where the same data and settings were searched before; the models are fitted in the first call.
+    """
+    ft = tables.materialized(_features(spark, zone), "features")
+    history = Registry(spark, tables.work_dir(spark, "run-history"))
+    calls = []
+    for call in (1, 2):
+        found, trained = select.train_unless_recorded(
+            spark, ft, history, setup=SETUP, search=lambda: _cv(spark, zone, ft)[2], experiment=EXPERIMENT, model_name=MODEL_NAME
+        )
+        settings = runs.run_settings(found)
+        calls.append(settings.select(F.lit(call).alias("call"), "algorithm", "run_id", F.lit(trained).alias("trained"), *settings.columns[2:]))
+    return calls[0].unionByName(calls[1])
+
+
 def reload_and_score(spark: SparkSession, zone: str) -> DataFrame:
     """Train, then reload the promoted model by name and stage and rescore its validation rows."""
     return _train(spark, zone).reload

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators import loads, quality, resolve, shape, spelling
-from tierlake.plans import panel, tables
+from tierlake.plans import panel, tables, zones
 from tierlake.sources import readers, schemas, sinks
 
 KEY = [panel.CODE, panel.YEAR]
@@ -64,7 +64,7 @@ def settled_panel(landing: Landing, spec: panel.PanelSpec = panel.DEFAULT) -> Da
 
 def settled_features(landing: Landing, spec: panel.PanelSpec = panel.DEFAULT) -> DataFrame:
     """The labelled feature table over the settled panel."""
-    return panel.label_panel(tables.materialized(settled_panel(landing, spec), "settled-panel"), spec)
+    return panel.label_panel(settled_panel(landing, spec), spec)
 
 
 def unresolved_price_names(landing: Landing, spec: panel.PanelSpec = panel.DEFAULT) -> DataFrame:
@@ -73,44 +73,77 @@ def unresolved_price_names(landing: Landing, spec: panel.PanelSpec = panel.DEFAU
     return resolve.unresolved_names(panel.in_years(panel.format_price(landing.price), spec), dimension, "neigh_name")
 
 
-def publish_settled(spark: SparkSession, landing: Landing, path: str, spec: panel.PanelSpec = panel.DEFAULT) -> DataFrame:
+def publish_settled(
+    spark: SparkSession, landing: Landing, path: str, spec: panel.PanelSpec = panel.DEFAULT, fmt: str = "parquet"
+) -> DataFrame:
     """Build the feature table and write it to ``path`` by year, replacing it whole; the stored table.
 
     Nothing is written there if a check fails; the error names the check.  Price names without a code
     don't stop the build: they are listed in a table beside it, ``<path>_unresolved``.
     """
     features = tables.materialized(settled_features(landing, spec), "settled-features")
-    sinks.overwrite_sink(unresolved_price_names(landing, spec), f"{path}_unresolved")
+    sinks.overwrite_sink(unresolved_price_names(landing, spec), f"{path}_unresolved", fmt)
     checks = quality.gate_suite(features, list(spec.contract), KEY, "price_tier", len(spec.labels), [panel.NAME])
     quality.enforce(checks, "feature table")
-    sinks.partitioned_sink(features, path, [panel.YEAR])
-    return stored_features(spark, path)
+    sinks.partitioned_sink(features, path, [panel.YEAR], fmt)
+    return stored_features(spark, path, fmt)
 
 
-def stored_features(spark: SparkSession, path: str) -> DataFrame:
-    return readers.table_scan(spark, path, schemas.FEATURE_TABLE)
+def stored_features(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return readers.table_scan(spark, path, schemas.FEATURE_TABLE, fmt)
 
 
 REFRESHED = "year int, rows_before bigint, rows_after bigint, changed_rows bigint, rewritten boolean"
 
 
-def refresh_features(spark: SparkSession, landing: Landing, path: str, spec: panel.PanelSpec = panel.DEFAULT) -> DataFrame:
+def refresh_features(
+    spark: SparkSession, landing: Landing, path: str, spec: panel.PanelSpec = panel.DEFAULT, fmt: str = "parquet"
+) -> DataFrame:
     """Bring the table at ``path`` to what ``landing`` gives now; one row per year with what changed.
 
     Only folders of years with a changed row are written, each one whole; the others stay untouched.
     """
     fresh = tables.materialized(settled_features(landing, spec), "settled-features")
-    keys = loads.changed_keys(stored_features(spark, path), fresh, KEY)
+    keys = loads.changed_keys(stored_features(spark, path, fmt), fresh, KEY)
     years = loads.year_counts(keys, panel.YEAR).orderBy(panel.YEAR).collect()  # one row per analysis year
     changed = [r for r in years if r["changed_rows"]]
     filled, emptied = [r["year"] for r in changed if r["rows_after"]], [r["year"] for r in changed if not r["rows_after"]]
     if filled:
-        sinks.replace_partitions(fresh.where(F.col(panel.YEAR).isin(filled)), path, [panel.YEAR])
+        sinks.replace_partitions(fresh.where(F.col(panel.YEAR).isin(filled)), path, [panel.YEAR], fmt)
     for year in emptied:
-        sinks.overwrite_sink(fresh.limit(0).drop(panel.YEAR), f"{path}/{panel.YEAR}={year}")
+        sinks.overwrite_sink(fresh.limit(0).drop(panel.YEAR), f"{path}/{panel.YEAR}={year}", fmt)
     return spark.createDataFrame([(*r, r["changed_rows"] > 0) for r in years], REFRESHED)
 
 
+def store_zones(
+    spark: SparkSession, landing: Landing, root: str, fmt: str = "parquet", spec: panel.PanelSpec = panel.DEFAULT
+) -> DataFrame:
+    """Store the landing, formatted and feature tables below ``root``, all in the storage format ``fmt``.
+
+    Each zone is built from the stored tables of the one before it.  One row per table with its zone, the
+    format its files have (several, joined by commas, would mean that files of another format lie there)
+    and the rows read back.
+    """
+    stored, report = {}, []
+
+    def read_back(zone: str, name: str, schema) -> DataFrame:
+        path = f"{root}/{zone}/{name}"
+        table = readers.table_scan(spark, path, schema, fmt)
+        report.append((zone, name, ",".join(readers.stored_formats(spark, path)), table.count()))
+        return table
+
+    for name in zones.SOURCES:
+        rows = getattr(landing, name)
+        sinks.overwrite_sink(rows, f"{root}/landing/{name}", fmt)
+        stored[name] = read_back("landing", name, rows.schema)
+    zones.format_sources(spark, stored, f"{root}/formatted", force=True, fmt=fmt)
+    for name in zones.SOURCES:
+        read_back("formatted", name, zones.FORMATTED_SCHEMAS[name])
+    publish_settled(spark, Landing(**stored), f"{root}/exploitation/features", spec, fmt)
+    read_back("exploitation", "features", schemas.FEATURE_TABLE)
+    return spark.createDataFrame(report, "zone string, table_name string, stored_format string, rows bigint")
+
+
 # --- history ---------------------------------------------------------------------------------
 
 
@@ -154,6 +187,11 @@ def refresh_feature_table(spark: SparkSession, zone: str) -> DataFrame:
     return refresh_features(spark, read_landing(spark, zone), path)
 
 
+def zones_in_one_format(spark: SparkSession, zone: str) -> DataFrame:
+    """All tables of the three zones stored as ORC and read back: their format and rows."""
+    return store_zones(spark, read_landing(spark, zone), tables.work_dir(spark, "zones"), "orc")
+
+
 def suggest_area_codes(spark: SparkSession, zone: str) -> DataFrame:
     """Official codes with nearly the same name for each price name that matches none."""
     landing = read_landing(spark, zone)

@@ -75,7 +75,21 @@ SELECT neigh_name, year, PerMeter, min(_ingested_at) AS valid_from,
 FROM runs GROUP BY neigh_name, year, PerMeter, run
 """
 
+STORED_TABLES_SQL = f"""{_CTES},{_settled('after', ALL_PRICE_LINES)},
+tables AS (
+    SELECT 'landing' AS zone, 'income' AS table_name, count(*) AS rows FROM income_records
+    UNION ALL SELECT 'landing', 'density', count(*) FROM density_records
+    UNION ALL SELECT 'landing', 'price', count(*) FROM {ALL_PRICE_LINES}
+    UNION ALL SELECT 'formatted', 'income', count(*) FROM income_fmt
+    UNION ALL SELECT 'formatted', 'density', count(*) FROM density_fmt
+    UNION ALL SELECT 'formatted', 'price', count(*) FROM (SELECT unnest(info) AS e FROM {ALL_PRICE_LINES})
+              WHERE e.year IS NOT NULL AND e.PerMeter IS NOT NULL
+    UNION ALL SELECT 'exploitation', 'features', count(*) FROM after
+)
+SELECT zone, table_name, 'orc' AS stored_format, rows FROM tables"""
+
 BY_QUERY = {
+    "zones_in_one_format": STORED_TABLES_SQL,
     "feature_table_dedup": SETTLED_FEATURES_SQL,
     "refresh_feature_table": REFRESHED_YEARS_SQL,
     "price_history": PRICE_HISTORY_SQL,

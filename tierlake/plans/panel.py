@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions import bucket_label, lenient_decimal
 from tierlake.operators import rank, resolve, shape
+from tierlake.plans.tables import materialized
 from tierlake.sources import schemas
 
 CODE = "Codi_Barri"
@@ -182,8 +183,12 @@ def with_tiers(panel: DataFrame, spec: PanelSpec = DEFAULT, value: str = "PerMet
 
 
 def label_panel(panel: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
-    """Tiers, income rank and tier names for a panel, in contract order."""
-    ranked = rank.group_percent_rank(with_tiers(panel, spec), YEAR, "rfd_index", "income_rank")
+    """Tiers, income rank and tier names for a panel, in contract order.
+
+    The joined panel is written once, and both rankings start from it.
+    """
+    rows = materialized(panel, "panel")
+    ranked = rank.group_percent_rank(with_tiers(rows, spec), YEAR, "rfd_index", "income_rank", counted=rows)
     labelled = ranked.withColumn("price_tier", bucket_label("bucket", spec.labels))
     return shape.contract_projection(labelled, list(spec.contract))
 

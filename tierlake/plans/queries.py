@@ -126,12 +126,12 @@ def dedupe_landed_rows(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, zone: str) -> DataFrame:
-    """Rows produced by each stage, from landing to the feature table."""
+    """Rows produced by each stage, from landing to the feature table (one row per panel row)."""
     landing = {n: _landing(spark, zone, f"{n}_records") for n in zones.SOURCES}
     inc, den, pri = (zones.FORMATTERS[n](landing[n]) for n in zones.SOURCES)
     stages = [(f"landing_{n}", landing[n]) for n in zones.SOURCES]
     stages += [("formatted_income", inc), ("formatted_density", den), ("formatted_price", pri)]
-    stages += [("feature_table", panel.feature_table(inc, den, pri))]
+    stages += [("feature_table", panel.panel_join(inc, den, pri))]
     parts = [profile.row_count(df, "stage", name) for name, df in stages]
     out = parts[0]
     for p in parts[1:]:
@@ -320,8 +320,8 @@ def canonical_order(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def data_fingerprint(spark: SparkSession, zone: str) -> DataFrame:
-    """Version name of the feature table from its row count and schema."""
-    return profile.schema_fingerprint(_features(spark, zone))
+    """Version name of the feature table from its schema and its row count, which is the panel's."""
+    return profile.schema_fingerprint(_panel(spark, zone), schemas.FEATURE_TABLE)
 
 
 def publish_feature_table(spark: SparkSession, zone: str) -> DataFrame:
@@ -335,8 +335,8 @@ def publish_feature_table(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def gate_not_empty(spark: SparkSession, zone: str) -> DataFrame:
-    """The feature table's row count and whether it has rows."""
-    return quality.gate_not_empty(_features(spark, zone))
+    """The feature table's row count, which is the panel's, and whether it has rows."""
+    return quality.gate_not_empty(_panel(spark, zone))
 
 
 def gate_columns(spark: SparkSession, zone: str) -> DataFrame:

@@ -495,6 +495,19 @@ UNION ALL SELECT 'unique_key', n, n = 0 FROM dup
 UNION ALL SELECT 'min_classes', n, n >= 3 FROM classes""",
 )
 
+# The first check that fails, in the order of the rows above; training has no fixed rows, so nothing depends on it.
+REBUILD_STAGES_SQL = f"""
+WITH {FORMATTED_CTES},
+checks AS (SELECT *, row_number() OVER () AS place FROM ({PUBLISH_CHECKS_SQL})),
+failed AS (SELECT min_by("check", place) FILTER (WHERE NOT passed) AS "check" FROM checks)
+SELECT 1 AS seq, 'format_income' AS stage, 'done' AS status, count(*) AS rows, NULL AS failed_check FROM income_fmt
+UNION ALL SELECT 2, 'format_density', 'done', count(*), NULL FROM density_fmt
+UNION ALL SELECT 3, 'format_price', 'done', count(*), NULL FROM price_fmt
+UNION ALL SELECT 4, 'publish_feature_table', CASE WHEN "check" IS NULL THEN 'done' ELSE 'failed' END,
+                 CASE WHEN "check" IS NULL THEN (SELECT observed FROM checks WHERE "check" = 'not_empty') END, "check" FROM failed
+UNION ALL SELECT 5, 'train_and_select', CASE WHEN "check" IS NULL THEN 'done' ELSE 'not_run' END, NULL, NULL FROM failed
+"""
+
 GATE_SUITE_SQL = _with(
     PANEL_CTES,
     """, m AS (
@@ -563,6 +576,7 @@ FROM panel GROUP BY year""",
 )
 
 BY_QUERY = {
+    "guarded_rebuild": REBUILD_STAGES_SQL,
     "lenient_cast": LENIENT_INDEX_SQL,
     "drop_sentinel": INCOME_WITHOUT_SENTINEL_SQL,
     "drop_nulls": DENSITY_WITH_REQUIRED_SQL,

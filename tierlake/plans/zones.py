@@ -2,7 +2,8 @@
 
 Each job is guarded by the write-once rule: a table whose location holds a finished write is
 skipped unless forced, and a half-written one is rebuilt whole.  Row counts are measured while
-writing, so no job reads its output a second time just to count it.
+writing, so no job reads its output a second time just to count it.  ``fmt`` is the storage format of
+every table that a job writes or reads in its zone.
 """
 
 from __future__ import annotations
@@ -52,10 +53,16 @@ def landed(spark: SparkSession, source: Source, load_time: dt.datetime | None =
 
 
 def land_source(
-    spark: SparkSession, source: Source, path: str, *, force: bool = False, load_time: dt.datetime | None = None
+    spark: SparkSession,
+    source: Source,
+    path: str,
+    *,
+    force: bool = False,
+    load_time: dt.datetime | None = None,
+    fmt: str = "parquet",
 ) -> sinks.WriteOutcome:
     """Land one source at ``path``, replacing the landing table whole."""
-    return sinks.write_once(spark, lambda: landed(spark, source, load_time), path, force=force)
+    return sinks.write_once(spark, lambda: landed(spark, source, load_time), path, force=force, fmt=fmt)
 
 
 def outcome_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -70,11 +77,12 @@ def land_sources(
     *,
     force: bool = False,
     load_time: dt.datetime | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Land every source under ``landing_root/<name>``; report (source, landed_rows)."""
     rows = []
     for s in sources:
-        out = land_source(spark, s, f"{landing_root}/{s.name}", force=force, load_time=load_time)
+        out = land_source(spark, s, f"{landing_root}/{s.name}", force=force, load_time=load_time, fmt=fmt)
         rows.append((s.name, out.rows))
     return outcome_table(spark, rows, "source string, landed_rows bigint")
 
@@ -95,7 +103,7 @@ FORMATTED_SCHEMAS = {
 
 
 def format_source(
-    spark: SparkSession, name: str, landing: DataFrame, formatted_root: str, *, force: bool = False
+    spark: SparkSession, name: str, landing: DataFrame, formatted_root: str, *, force: bool = False, fmt: str = "parquet"
 ) -> sinks.WriteOutcome:
     """Format one landed table into ``formatted_root/<name>``, one folder per year.
 
@@ -105,24 +113,24 @@ def format_source(
     """
     path, rejects = f"{formatted_root}/{name}", f"{formatted_root}/{name}_rejects"
     if name in REJECTS and (force or not all(sinks.has_finished_write(spark, p) for p in (path, rejects))):
-        sinks.overwrite_sink(REJECTS[name](landing), rejects)
-    return sinks.write_once(spark, lambda: FORMATTERS[name](landing), path, force=force, partition_by=["year"])
+        sinks.overwrite_sink(REJECTS[name](landing), rejects, fmt)
+    return sinks.write_once(spark, lambda: FORMATTERS[name](landing), path, force=force, fmt=fmt, partition_by=["year"])
 
 
 def format_sources(
-    spark: SparkSession, landing: Mapping[str, DataFrame], formatted_root: str, *, force: bool = False
+    spark: SparkSession, landing: Mapping[str, DataFrame], formatted_root: str, *, force: bool = False, fmt: str = "parquet"
 ) -> DataFrame:
     """Format every landed table; report (source, formatted_rows), NULL rows when skipped."""
     rows = []
     for name in SOURCES:
         if name in landing:
-            out = format_source(spark, name, landing[name], formatted_root, force=force)
+            out = format_source(spark, name, landing[name], formatted_root, force=force, fmt=fmt)
             rows.append((name, out.rows))
     return outcome_table(spark, rows, "source string, formatted_rows bigint")
 
 
-def read_formatted(spark: SparkSession, formatted_root: str, name: str) -> DataFrame:
-    return readers.table_scan(spark, f"{formatted_root}/{name}", FORMATTED_SCHEMAS[name])
+def read_formatted(spark: SparkSession, formatted_root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    return readers.table_scan(spark, f"{formatted_root}/{name}", FORMATTED_SCHEMAS[name], fmt)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -194,6 +202,7 @@ def publish_feature_table(
     *,
     spec: panel.PanelSpec = panel.DEFAULT,
     force: bool = False,
+    fmt: str = "parquet",
 ) -> PublishReport:
     """Build the feature table, check it, and write it by year only if every check passes.
 
@@ -209,7 +218,7 @@ def publish_feature_table(
         ok = all(r["passed"] for r in rows)
         if not ok:
             return PublishReport(checks, "failed", False, None, {})
-        n = sinks.counted_write(features, path, partition_by=["year"])
+        n = sinks.counted_write(features, path, fmt, ["year"])
         balance = {r[0]: r[1] for r in profile.class_counts(features, "price_tier").collect()}
         return PublishReport(checks, "written", True, n, balance)
     finally:

@@ -87,6 +87,12 @@ def table_scan(
     return df if schema is None else df.select(*schema.fieldNames())
 
 
+def stored_formats(spark: SparkSession, path: str) -> list[str]:
+    """Formats of the data files at or below ``path``, by the endings Spark gives them; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return sorted(r[0] for r in files.select(F.lower(F.regexp_extract("path", r"\.(\w+)$", 1))).distinct().collect())
+
+
 def range_scan(
     spark: SparkSession,
     path: str,
