@@ -6,9 +6,10 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
-from tierlake.llm import minhash, vectors, warc
+from tierlake.llm import groups, minhash, vectors, warc
 from tierlake.plans.tables import work_dir
 
 
@@ -25,6 +26,19 @@ def components(ids, linked):
     return of
 
 
+def test_components_stay_whole_if_links_differ_each_time_they_are_computed(spark):
+    def stars(batches):
+        """Links every ten ids to one of them, another one in each evaluation."""
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            centre = ids // 10 * 10 + np.random.default_rng().integers(0, 10, len(ids) // 10).repeat(10)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(centre)], ["a", "b"])
+
+    links = spark.range(0, 1000, 1, 4).mapInArrow(stars, "a bigint, b bigint")
+    got = groups.connected(links).collect()
+    assert sorted((r["id"], r["component"]) for r in got) == [(i, i // 10 * 10) for i in range(1000)]
+
+
 def test_near_copies_match_brute_force(spark):
     rnd = random.Random(5)
     rows = []

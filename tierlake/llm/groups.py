@@ -40,9 +40,12 @@ def connected(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every id passes its smallest neighbour to its
     larger neighbours, then to its smaller ones.  Each step keeps what is connected connected and
-    at least halves long chains.  The links are written to the shared folder after each round.
+    at least halves long chains.  The links are written to the shared folder before the first round,
+    since each step reads them twice and ``cluster`` names a cluster by whichever row came first, and
+    after each round.
     """
-    stars = materialise(_small_star(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), "links")
+    ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = materialise(_small_star(materialise(ordered, "links")), "links")
     before = None
     while (now := _state(stars)) != before:
         before = now
