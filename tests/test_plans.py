@@ -1,5 +1,8 @@
 """Physical plans: filters and column choices reach the scan, and no Python runs per row."""
 
+import re
+
+from tierlake.operators import spelling
 from tierlake.plans import queries
 
 
@@ -36,3 +39,11 @@ def test_run_history_grows_by_every_call(spark, zone):
     before = spark.read.parquet(path).count()
     queries.run_table(spark, zone)
     assert spark.read.parquet(path).count() == before + rows
+
+
+def test_the_index_of_spellings_is_not_sent_to_every_task(spark):
+    known = spark.createDataFrame([(1, "el Raval"), (2, "la Marina")], "code int, name string")
+    asked = spark.createDataFrame([("el Rabal",), ("Sants",)], "asked string")
+    nearest = spelling.nearest_codes(asked, known, "asked", "code", "name")
+    assert re.search(r"SortMergeJoin\nLeft keys \[1\]: \[rest#", plan(spark, nearest))
+    assert {tuple(r) for r in nearest.collect()} == {("el Rabal", 1, 1), ("Sants", None, None)}
