@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tierlake.learn import features as feat
@@ -98,3 +99,21 @@ def test_split_and_folds_on_odd_rows(spark, odd_zone):
     m = folds.count()
     counts = [r["count"] for r in folds.groupBy("fold").count().collect()]
     assert len(counts) == 3 and all(abs(c - m / 3) <= 3 * math.sqrt(2 * m / 9) for c in counts)
+
+
+def test_one_hot_vectors_are_read_without_filling_them(spark):
+    wide = 2_000_000_000  # a full array of this width wouldn't fit in memory
+    rows = spark.createDataFrame([(Vectors.sparse(wide, [7], [1.0]),), (Vectors.sparse(wide, [], []),)], ["v"])
+    assert [tuple(r) for r in rows.select(*feat.slot_and_width("v")).collect()] == [(7, wide), (None, wide)]
+
+
+def test_grid_search_scores_settings_fitted_on_the_other_folds(spark):
+    setup = tr.TrainingSetup(label="tier", numeric=("x",), folds=2)
+    rows = [(f"{'low' if x < 10 else 'high'}", float(x), x % 2) for x in range(20)]
+    spec = tr.ModelSpec("random_forest", tr.random_forest_spec().make, ({"numTrees": 3, "maxDepth": 2}, {"numTrees": 5, "maxDepth": 2}))
+    table = spark.createDataFrame(rows, "tier string, x double, fold int")
+    found = tr.cross_validate(table, [spec], setup)
+    assert [(r[1], r[2], r[4]) for r in found] == [(tr.setting_text(p), f, 10) for p in spec.grid for f in (0, 1)]
+    for (_, _, f, accuracy, _), params in zip(found, [p for p in spec.grid for _ in (0, 1)], strict=True):
+        model = tr.fit_chain(spec, params, table.where(F.col("fold") != f), setup)
+        assert accuracy == tr.fold_accuracy(model, table.where(F.col("fold") == f))[0]
