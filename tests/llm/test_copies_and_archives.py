@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tierlake.llm import groups, minhash, vectors, warc
@@ -119,3 +120,11 @@ def test_shards_are_even_whatever_the_ids(spark):
     assert len(shards) >= 12 and max(shards.values()) < 3 * len(rows) / len(shards) and manifest.count() > len(shards)
     got = collections.Counter((r.page_id, r.html) for r in warc.read_archive(spark, folder, manifest, with_html=True).collect())
     assert got == collections.Counter(rows)
+
+
+def test_rows_without_a_key_are_left_out_before_a_join(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
+    keys = rows.where("id % 10 = 0").select("key")
+    left = {r["id"] for r in groups.perhaps_among(rows, keys, "key").collect()}
+    assert left >= set(range(0, 20_000, 10)) and len(left) < 4_000
+    assert groups.perhaps_among(rows, keys.limit(0), "key").count() == 0

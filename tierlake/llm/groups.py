@@ -72,6 +72,23 @@ def _small_star(links: DataFrame) -> DataFrame:
     return passed.unionByName(least.withColumnRenamed("least", "b")).where("a <> b").distinct()
 
 
+def perhaps_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``keys``; no row with such a key is lost.
+
+    Both keys are hashes.  They are marked in a bitmap of 16 bits a key, which every task gets, so that a
+    join that follows has to shuffle few of the other rows.  ``keys`` should be a stored table.
+    """
+    bits = min(16 * keys.count() + 1, 2**31)
+    at = F.pmod(key, F.lit(bits)) + 1
+    maps = keys.select(at.alias("_at")).groupBy(F.bitmap_bucket_number("_at").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_map")
+    )
+    place = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("_map", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    met = rows.join(F.broadcast(maps), F.bitmap_bucket_number(at) == F.col("_bucket"))
+    return met.where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("_bucket", "_map")
+
+
 def in_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows of a task sorted by ``key`` as tables that hold whole groups, several at a time."""
     held: list[pa.RecordBatch] = []

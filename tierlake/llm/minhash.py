@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.groups import cluster, connected, deal_blocks, in_groups
+from tierlake.llm.groups import cluster, connected, deal_blocks, in_groups, perhaps_among
 from tierlake.llm.storage import materialise
 from tierlake.llm.wording import lower_ascii, window_hashes, words
 
@@ -168,8 +168,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     near = blocks.join(nodes.select("node", "size", "registers"), "node")
     maybe = connected(_by_block(near).mapInArrow(_likely(threshold), "a bigint, b bigint"))
     asked = maybe.withColumnRenamed("id", "node").join(nodes.select("node", "row_key"), "node")
-    asked = materialise(asked, "candidates")  # its size is then known, and a small table spares the texts a shuffle
-    full = source.join(asked, "row_key").dropDuplicates(["row_key"]).select("node", "component", "text")
+    asked = materialise(asked, "candidates")
+    # Most texts have no candidate: they are left out first, so that only the others are shuffled.
+    full = perhaps_among(source, asked, "row_key").join(asked, "row_key").dropDuplicates(["row_key"]).select("node", "component", "text")
     full = materialise(with_shingles(full, width), "candidate-sets")
     dealt = deal_blocks(full.select("node", "component"), ["component"], F.xxhash64("node"), CHUNK).select("node", "block")
     links = _by_block(dealt.join(full.select("node", "shingles"), "node")).mapInArrow(_certain(threshold), "a bigint, b bigint")
