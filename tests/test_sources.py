@@ -5,7 +5,9 @@ All names and numbers in these files are made up for the test.
 
 import datetime as dt
 import json
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.plans import zones
@@ -53,6 +55,28 @@ def test_json_array_binds_exact_keys(spark, tmp_path):
     assert all(v is None for v in rows[2].asDict().values())
 
 
+@pytest.mark.parametrize("layout", [{"separators": (",", ":")}, {"indent": 1}])
+def test_one_json_array_is_read_by_many_tasks(spark, tmp_path, layout):
+    objects = [{"Any": n, "Nom_Barri": "},{ }" if n % 7 == 0 and "indent" in layout else f"b{n}", "x": [n]} for n in range(3000)]
+    objects[5]["Any"] = "no year"
+    path = write(tmp_path / "density.json", json.dumps(objects, **layout))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1009")
+    try:
+        df = readers.json_array_scan(spark, path, schemas.DENSITY_JSON)
+        rows = df.select("Any", "Nom_Barri", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({r[2] for r in rows}) > 20
+    assert Counter((r[0], r[1]) for r in rows) == Counter((None if n == 5 else n, o["Nom_Barri"]) for n, o in enumerate(objects))
+
+
+@pytest.mark.parametrize("first", [{"Any": 1, "x": [{"a": 1}, {"a": 2}]}, {"Any": 1, "Nom_Barri": "a},{b"}])
+def test_json_array_with_cuts_inside_elements_keeps_every_row(spark, tmp_path, first):
+    path = write(tmp_path / "density.json", json.dumps([{"Any": 0}, first, {"Any": 2}], separators=(",", ":")))
+    rows = readers.json_array_scan(spark, path, schemas.DENSITY_JSON).collect()
+    assert [(r["Any"], r["Nom_Barri"]) for r in rows] == [(0, None), (1, first.get("Nom_Barri")), (2, None)]
+
+
 def test_json_lines_keeps_arrays_and_the_spaced_key(spark, tmp_path):
     lines = [
         {"_id": 7, "neigh_name ": "  Alber ", "info": [{"year": 2013, "PerMeter": 2000.5}, None, {"year": None}]},
