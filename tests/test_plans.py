@@ -2,7 +2,9 @@
 
 import re
 
-from tierlake.operators import spelling
+from pyspark.sql import functions as F
+
+from tierlake.operators import loads, spelling
 from tierlake.plans import queries
 
 
@@ -47,3 +49,8 @@ def test_the_index_of_spellings_is_not_sent_to_every_task(spark):
     nearest = spelling.nearest_codes(asked, known, "asked", "code", "name")
     assert re.search(r"SortMergeJoin\nLeft keys \[1\]: \[rest#", plan(spark, nearest))
     assert {tuple(r) for r in nearest.collect()} == {("el Rabal", 1, 1), ("Sants", None, None)}
+
+
+def test_rows_of_all_loads_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(1, "a", "2020-01-01")], "code int, name string, at string").withColumn("at", F.col("at").cast("timestamp"))
+    assert plan(spark, loads.latest_agreed(rows, ["code"], "at")).count("\nArguments: hashpartitioning") == 1
