@@ -117,3 +117,10 @@ def test_grid_search_scores_settings_fitted_on_the_other_folds(spark):
     for (_, _, f, accuracy, _), params in zip(found, [p for p in spec.grid for _ in (0, 1)], strict=True):
         model = tr.fit_chain(spec, params, table.where(F.col("fold") != f), setup)
         assert accuracy == tr.fold_accuracy(model, table.where(F.col("fold") == f))[0]
+
+
+def test_model_chain_fits_on_stored_rows(spark, zone):
+    scored = learning.model_chain(spark, zone)
+    assert all("/usable-rows/" in f for f in scored.inputFiles())
+    rows = scored.collect()
+    assert rows and all(abs(sum(r.probability) - 1) < 1e-6 and r.predicted_tier in ("low", "mid", "high") for r in rows)
