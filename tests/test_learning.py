@@ -124,3 +124,8 @@ def test_model_chain_fits_on_stored_rows(spark, zone):
     assert all("/usable-rows/" in f for f in scored.inputFiles())
     rows = scored.collect()
     assert rows and all(abs(sum(r.probability) - 1) < 1e-6 and r.predicted_tier in ("low", "mid", "high") for r in rows)
+
+
+def test_stored_features_lie_in_equal_shares(spark, zone):
+    shares = [r["count"] for r in learning._stored_features(spark, zone).groupBy(F.input_file_name()).count().collect()]
+    assert len(shares) == spark.sparkContext.defaultParallelism and max(shares) <= min(shares) * 1.5
