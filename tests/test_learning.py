@@ -129,3 +129,13 @@ def test_model_chain_fits_on_stored_rows(spark, zone):
 def test_stored_features_lie_in_equal_shares(spark, zone):
     shares = [r["count"] for r in learning._stored_features(spark, zone).groupBy(F.input_file_name()).count().collect()]
     assert len(shares) == spark.sparkContext.defaultParallelism and max(shares) <= min(shares) * 1.5
+
+
+def test_stored_training_rows_lie_in_feature_order(spark, zone):
+    stored = learning._stored_features(spark, zone)
+    numeric = learning.SETUP.numeric
+    parts = {}
+    for name, *values in stored.select(F.input_file_name(), *numeric).collect():
+        parts.setdefault(name, []).append([(v is not None, v) for v in values])  # a null comes first
+    assert all(part == sorted(part) for part in parts.values())
+    assert stored.count() == learning.panel_features(spark, zone).count()
