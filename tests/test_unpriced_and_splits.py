@@ -1,10 +1,16 @@
 """Scores for neighbourhoods without a price, and validation on three kinds of split."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tierlake.plans import learning, loads
 
 
+def in_equal_shares(spark, stored) -> bool:
+    shares = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    return len(shares) == spark.sparkContext.defaultParallelism and max(shares) <= min(shares) * 1.5
+
+
 def test_unpriced_areas_get_probabilities_by_tier(spark, zone):
     scored = learning.score_unpriced_areas(spark, zone).collect()
     landing = loads.read_landing(spark, zone)
@@ -26,3 +32,16 @@ def test_splits_keep_areas_and_years_apart(spark, zone):
     assert all(r.train_rows + r.validation_rows == total and 0 <= r.accuracy <= 1 for r in rows.values())
     assert rows["by_area", "random_forest"].shared_areas == 0 < rows["random", "random_forest"].shared_areas
     assert rows["by_time", "random_forest"].validation_rows == last
+
+
+def test_model_for_unpriced_areas_learns_from_equal_shares(spark, zone, monkeypatch):
+    class Reached(Exception):
+        pass
+
+    def stop(spark, zone, ft, name):
+        raise Reached(ft)
+
+    monkeypatch.setattr(learning, "_current_model", stop)
+    with pytest.raises(Reached) as reached:
+        learning.score_unpriced_areas(spark, zone)
+    assert in_equal_shares(spark, reached.value.args[0])
