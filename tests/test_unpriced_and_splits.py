@@ -45,3 +45,8 @@ def test_model_for_unpriced_areas_learns_from_equal_shares(spark, zone, monkeypa
     with pytest.raises(Reached) as reached:
         learning.score_unpriced_areas(spark, zone)
     assert in_equal_shares(spark, reached.value.args[0])
+
+
+def test_splits_are_compared_on_equal_shares(spark, zone, monkeypatch):
+    monkeypatch.setattr(learning, "compare_splits", lambda rows, *_: rows)
+    assert in_equal_shares(spark, learning.compare_validation_splits(spark, zone))
